@@ -30,8 +30,6 @@ from runup.schema import (
 from runup.sources.delimited import scan_records
 from runup.sources.tables import read_lines
 
-FINDING = "struct<column:string,reason:string>"
-
 
 def data_records(records: DataFrame) -> DataFrame:
     """Records after the preamble of their file."""
@@ -47,8 +45,8 @@ def wide_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _finding(column: str, reason: Column) -> Column:
-    return F.struct(F.lit(column).alias("column"), reason.alias("reason"))
+def _finding(column: str | None, reason: Column) -> Column:
+    return F.struct(F.lit(column).cast("string").alias("column"), reason.alias("reason"))
 
 
 def event_findings() -> Column:
@@ -199,10 +197,11 @@ def validation_findings(records: DataFrame) -> DataFrame:
 
 
 def clean_rows(records: DataFrame) -> DataFrame:
-    """All data records with width, validity and every cleaned model column.
+    """All data records with their findings and every cleaned model column.
 
-    ``valid`` is true when the record has 26 fields and passes every check.
-    Records of any other width carry null model columns.
+    ``findings`` lists the failed checks (a single ``width`` finding for a
+    record that does not have 26 fields); ``valid`` is true when it is empty.
+    Records of another width carry null model columns.
     """
     data = data_records(records)
     fields = [
@@ -210,15 +209,16 @@ def clean_rows(records: DataFrame) -> DataFrame:
         for i, name in enumerate(RAW_FIELDS)
     ]
     wide = data.select("file_name", "record_no", "n_fields", *fields)
-    valid = (F.col("n_fields") == RAW_WIDTH) & (F.size(all_findings()) == 0)
+    width = F.array(_finding(None, F.lit("width")))
+    findings = F.when(F.col("n_fields") == RAW_WIDTH, all_findings()).otherwise(width)
     return wide.select(
         "file_name",
         "record_no",
-        valid.alias("valid"),
+        findings.alias("findings"),
         *event_columns(),
         *tsunami_columns(),
         *damage_columns(),
-    )
+    ).withColumn("valid", F.size("findings") == 0)
 
 
 # --------------------------------------------------------------------------

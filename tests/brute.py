@@ -117,3 +117,52 @@ def measures(rec: dict, spec: dict):
         if why:
             bad.append((n, why))
     return out, bad
+
+
+def load(lines_path: str, start: dict[str, list[tuple]]) -> tuple[dict, list]:
+    """Expected tables and load log after loading every file into ``start``.
+
+    ``start`` maps event/tsunami/damage to their stored rows (id first).
+    """
+    recs = records(lines_path)
+    fl = files(lines_path)
+    order = sorted(fl, key=lambda f: (min(x[2] for x in fl[f]), f))
+    tables = {k: list(v) for k, v in start.items()}
+    base = {k: max([r[0] for r in v], default=0) for k, v in start.items()}
+    log = []
+    for f in order:
+        data = sorted((k[1], v) for k, v in recs.items() if k[0] == f and k[1] > 2)
+        ok = True
+        cleaned = []
+        for _, fields in data:
+            if len(fields) != 26:
+                ok = False
+                continue
+            rec = dict(zip(FIELDS, fields))
+            ev, b1 = event(rec)
+            ts, b2 = measures(rec, TSUNAMI)
+            dm, b3 = measures(rec, DAMAGE)
+            if b1 or b2 or b3:
+                ok = False
+            dm["total_missing_desc"] = rec["total_missing_desc"]
+            dm["total_damage_desc"] = rec["total_damage_desc"]
+            cleaned.append((ev, ts, dm))
+        if not ok:
+            log.append((f, "rejected", len(data), None, None))
+            continue
+        first = base["event"] + 1
+        for ev, ts, dm in cleaned:
+            for k in base:
+                base[k] += 1
+            tables["event"].append((base["event"], ev["year"], ev["month"], ev["day"], None,
+                                    ev["minute"], ev["second"], ev["cause_code"], ev["latitude"],
+                                    ev["longitude"], ev["country"], ev["location"]))
+            tables["tsunami"].append((base["tsunami"], ts["iida_magnitud"], ts["earthquake_magnitud"],
+                                      ts["intensity"], ts["runups_num"], ts["deposits_num"],
+                                      ts["max_weater_height"], base["event"]))
+            tables["damage"].append((base["damage"], dm["total_deaths"], dm["total_missing"],
+                                     dm["total_missing_desc"], dm["total_injuries"], dm["total_damage"],
+                                     dm["total_damage_desc"], dm["total_houses_destroyed"],
+                                     dm["total_houses_damaged"], base["tsunami"]))
+        log.append((f, "loaded", len(data), first if data else None, base["event"] if data else None))
+    return tables, log
