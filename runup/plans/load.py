@@ -155,7 +155,7 @@ def _stage(rows: DataFrame, plan: DataFrame, staging: str) -> dict[str, T.Struct
 
 def _write_batches(store, plan, staging, schemas, batches, base, on_commit) -> None:
     spark = store.spark
-    seq = len(store.committed())
+    seq = len(store.committed(tables=False))
     staged_all = spark.read.schema(schemas["rows"]).parquet(f"{staging}/rows")
     rejects_all = spark.read.schema(schemas["rejects"]).parquet(f"{staging}/rejects")
     for i, batch_no in enumerate(batches):

@@ -11,8 +11,10 @@ Layout under the folder's root::
 Each load writes its rows under new ``load_batch`` partitions and then appends
 its marker to ``_batches``.  Readers only see committed batches, so a load that
 stops part-way leaves nothing visible: its partitions are ignored and the next
-run writes the same rows again under a new batch name.  Nothing is ever
-deleted or rewritten in place.
+run writes the same rows again under a new batch name.  A job that removes rows
+commits a *snapshot* batch holding the new contents of every table; table
+readers start at the latest snapshot.  Nothing is ever deleted or rewritten in
+place.
 
 The folder must live on storage every executor can reach (the cluster's
 shared file system or object store).
@@ -56,6 +58,7 @@ REJECTS_SCHEMA = T.StructType(
 BATCHES_SCHEMA = T.StructType(
     [
         T.StructField(BATCH, T.StringType()),
+        T.StructField("snapshot", T.BooleanType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
@@ -96,17 +99,28 @@ class ModelStore:
 
     # -- commit log ---------------------------------------------------------
 
-    def committed(self) -> list[str]:
-        """Names of committed batches, in commit order (one row per batch)."""
+    def committed(self, tables: bool = True) -> list[str]:
+        """Names of committed batches in commit order (one marker row per batch).
+
+        For the model tables (``tables=True``) reading starts at the latest
+        snapshot batch, which holds a complete copy of every table; the load
+        log and rejects keep every batch.
+        """
         if not self._exists("_batches"):
             return []
-        rows = self.spark.read.schema(BATCHES_SCHEMA).parquet(self.path("_batches"))
-        return sorted(r[0] for r in rows.select(BATCH).distinct().collect())
-
-    def commit(self, batch: str) -> None:
-        marker = self.spark.createDataFrame(
-            [(batch,)], "load_batch string"
-        ).select(BATCH, F.current_timestamp().alias("committed_at"))
+        rows = self.spark.read.schema(BATCHES_SCHEMA).parquet(self.path("_batches")).collect()
+        marks = sorted((r[BATCH], bool(r["snapshot"])) for r in rows)
+        names = [b for b, _ in marks]
+        if tables:
+            snaps = [i for i, (_, snap) in enumerate(marks) if snap]
+            if snaps:
+                names = names[snaps[-1]:]
+        return names
+
+    def commit(self, batch: str, snapshot: bool = False) -> None:
+        """Make a batch visible; a snapshot batch replaces all earlier table rows."""
+        marker = self.spark.createDataFrame([(batch, snapshot)], "load_batch string, snapshot boolean")
+        marker = marker.select(BATCH, "snapshot", F.current_timestamp().alias("committed_at"))
         marker.coalesce(1).write.mode("append").parquet(self.path("_batches"))
 
     # -- tables -------------------------------------------------------------
@@ -130,11 +144,11 @@ class ModelStore:
         return Model(**{n: self.table(n, batches) for n in MODEL_SCHEMAS})
 
     def loads(self, batches: list[str] | None = None) -> DataFrame:
-        batches = self.committed() if batches is None else batches
+        batches = self.committed(tables=False) if batches is None else batches
         return self._read_partitioned("_loads", LOADS_SCHEMA, batches)
 
     def rejects(self, batches: list[str] | None = None) -> DataFrame:
-        batches = self.committed() if batches is None else batches
+        batches = self.committed(tables=False) if batches is None else batches
         return self._read_partitioned("_rejects", REJECTS_SCHEMA, batches).drop(BATCH)
 
     def append(self, name: str, rows: DataFrame, batch: str) -> None:
@@ -170,7 +184,7 @@ class ModelStore:
 
         Does nothing when the folder already holds a committed model.
         """
-        if self.committed():
+        if self.committed(tables=False):
             return
         batch = new_batch_name(0)
         for name, schema in MODEL_SCHEMAS.items():
@@ -179,4 +193,20 @@ class ModelStore:
             else:
                 rows = read_table(self.spark, tables_dir, STORED_NAMES[name])
             self.append(name, rows, batch)
-        self.commit(batch)
+        self.commit(batch, snapshot=True)
+
+    def replace(self, tables: dict[str, DataFrame]) -> str:
+        """Commit new contents for every model table as one snapshot batch.
+
+        Tables not given are carried over unchanged.  Earlier batches stay on
+        disk but are no longer read.
+        """
+        batches = self.committed()
+        batch = new_batch_name(len(self.committed(tables=False)))
+        for name in MODEL_SCHEMAS:
+            rows = tables.get(name)
+            if rows is None:
+                rows = self.table(name, batches)
+            self.append(name, rows, batch)
+        self.commit(batch, snapshot=True)
+        return batch
