@@ -3,8 +3,9 @@
 A window with an ``ORDER BY`` but no ``PARTITION BY`` moves every row into one
 task.  :func:`running_before` gives the same result in two levels instead:
 
-1. Range-partition the rows on the order keys and checkpoint them, so each
-   partition id stands for a fixed, ordered slice of the data.
+1. Range-partition the rows on the order keys and write them to a scratch
+   table with their partition id, so each id stands for a fixed, ordered
+   slice of the data.
 2. Within each slice, a window partitioned by the slice id gives the running
    aggregate of the rows before each row.
 3. One row per slice carries the slice total; a window over these few rows
@@ -12,8 +13,8 @@ task.  :func:`running_before` gives the same result in two levels instead:
    broadcast back - its size is bounded by the partition count.
 
 The order keys must be unique, so the order is total and the result is
-deterministic.  Checkpointing fixes the slices even if a partition has to be
-recomputed after an executor is lost.
+deterministic.  The written table fixes the slices even if a partition has to
+be recomputed after an executor is lost.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runup.operators.lineage import materialize
+
 _AGGS = {
     "sum": (F.sum, lambda a, b: a + b),
     "max": (F.max, lambda a, b: F.greatest(a, b)),
@@ -45,10 +48,11 @@ def running_before(
     agg, combine = _AGGS[how]
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in order])
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = materialize(
+        df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in order]).withColumn(
+            "_slice", F.spark_partition_id()
+        ),
+        "ranged",
     )
     in_slice = Window.partitionBy("_slice").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     local = ranged.withColumn(

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runup.operators.lineage import materialize
 from runup.operators.prefix import running_before
 from runup.plans.cleanse import clean_rows
 from runup.schema import DAMAGE_SCHEMA, EVENT_SCHEMA, PREAMBLE_RECORDS, TSUNAMI_SCHEMA
@@ -122,7 +123,7 @@ def load_catalogue(
         done = store.loads().select("file_name")
         pending = file_plan(lines, rows).join(done, "file_name", "left_anti")
         base = store.max_ids()
-        plan = number_files(pending, base["event"], batch_rows).checkpoint(eager=True)
+        plan = materialize(number_files(pending, base["event"], batch_rows), "load-plan")
         batches = [r[0] for r in plan.select("batch_no").distinct().orderBy("batch_no").collect()]
         if batches:
             staging = store.path(f"_staging/{uuid.uuid4().hex[:12]}")

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runup.operators.lineage import scratch_folder as work_folder
 from runup.schema import MODEL_SCHEMAS
 from runup.sources.tables import STORED_NAMES, Model, read_table
 
@@ -64,18 +65,6 @@ BATCHES_SCHEMA = T.StructType(
 )
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run, under the session's checkpoint folder.
-
-    The checkpoint folder (``spark.checkpoint.dir``) is the shared location the
-    cluster names for durable intermediate data.
-    """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir or pass an explicit folder")
-    return os.path.join(base, "runup", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def new_batch_name(seq: int) -> str:
     """A batch name that sorts in commit order and is never reused."""
     return f"b{seq:06d}-{uuid.uuid4().hex[:8]}"
