@@ -76,6 +76,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.schemas = {"_loads": LOADS_SCHEMA, "_rejects": REJECTS_SCHEMA}
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -140,12 +141,14 @@ class ModelStore:
         batches = self.committed(tables=False) if batches is None else batches
         return self._read_partitioned("_rejects", REJECTS_SCHEMA, batches).drop(BATCH)
 
+    def read_log(self, name: str, schema: T.StructType) -> DataFrame:
+        """Committed rows of a log kept beside the tables (every batch counts)."""
+        self.schemas[name] = schema
+        return self._read_partitioned(name, schema, self.committed(tables=False)).drop(BATCH)
+
     def append(self, name: str, rows: DataFrame, batch: str) -> None:
         """Write rows of one batch; they stay invisible until the batch commits."""
-        schema = {
-            "_loads": LOADS_SCHEMA,
-            "_rejects": REJECTS_SCHEMA,
-        }.get(name) or MODEL_SCHEMAS[name]
+        schema = self.schemas.get(name) or MODEL_SCHEMAS[name]
         cols = [F.col(f.name).cast(f.dataType) for f in schema.fields if f.name != BATCH]
         (
             rows.select(*cols, F.lit(batch).alias(BATCH))
