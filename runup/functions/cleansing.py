@@ -61,7 +61,7 @@ def _lenient_token(c: Column) -> Column:
     return F.regexp_replace(strip_space(c), _DIGIT_UNDERSCORE, "")
 
 
-def _in_int_range(v: Column) -> Column:
+def in_int_range(v: Column) -> Column:
     # Truncation toward zero stays in 32 bits exactly when -2^31 - 1 < v < 2^31.
     return (v > F.lit(INT_MIN - 1.0)) & (v < F.lit(INT_MAX + 1.0))
 
@@ -89,12 +89,7 @@ def lenient_int(c: Column) -> Column:
     Null when the value is nan, infinite or beyond 32 bits.
     """
     v = lenient_double_raw(c)
-    return F.when(~is_non_finite(v) & _in_int_range(v), v.cast("int"))
-
-
-def lenient_int_range_error(c: Column) -> Column:
-    v = lenient_double_raw(c)
-    return ~is_non_finite(v) & ~_in_int_range(v)
+    return F.when(~is_non_finite(v) & in_int_range(v), v.cast("int"))
 
 
 def measure_is_null(c: Column) -> Column:
@@ -105,20 +100,14 @@ def measure_is_plain(c: Column) -> Column:
     return c.rlike(_PLAIN)
 
 
+def measure_number(c: Column) -> Column:
+    """The float value of a plain decimal measure, else null."""
+    return F.when(measure_is_plain(c), c.try_cast("double"))
+
+
 def measure_value(c: Column, kind: str) -> Column:
     """A measure in its stored type; null when blank, 'null' or not a valid number."""
     v = F.when(measure_is_plain(c), c.try_cast("double"))
     if kind == "int":
-        return F.when(_in_int_range(v), v.cast("int"))
+        return F.when(in_int_range(v), v.cast("int"))
     return F.when(~is_non_finite(v), v)
-
-
-def measure_error(c: Column, kind: str) -> Column:
-    """Why a measure fails, or null: 'measure_text' or 'int_range'."""
-    v = c.try_cast("double")
-    bad_text = ~measure_is_null(c) & (~measure_is_plain(c) | is_non_finite(v))
-    out_of_range = measure_is_plain(c) & ~is_non_finite(v) & ~_in_int_range(v)
-    reason = F.when(bad_text, F.lit("measure_text"))
-    if kind == "int":
-        reason = reason.when(out_of_range, F.lit("int_range"))
-    return reason

@@ -36,41 +36,76 @@ def data_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_no") > PREAMBLE_RECORDS)
 
 
-def wide_records(records: DataFrame) -> DataFrame:
-    """Data records of exactly 26 fields, one named text column per field."""
-    return data_records(records).where(F.col("n_fields") == RAW_WIDTH).select(
-        "file_name",
-        "record_no",
-        *[F.col("fields")[i].alias(name) for i, name in enumerate(RAW_FIELDS)],
+def parsed_records(records: DataFrame) -> DataFrame:
+    """Data records with every field parsed exactly once.
+
+    Besides the raw text of each field (null unless the record has 26 fields)
+    it carries ``_v_<name>`` (lenient float of a date part or coordinate),
+    ``_t_<name>`` (cleaned event text), and for each measure ``_m_<name>``
+    (its float value when it is a plain number), ``_n_<name>`` (blank or
+    null) and ``_p_<name>`` (a plain number).  The parsed values come out of a
+    generator, which Catalyst keeps as a boundary: checks and projections above
+    it reuse each parsed value instead of re-parsing the text per reference.
+    """
+    data = data_records(records)
+    ok = F.col("n_fields") == RAW_WIDTH
+    raw = {name: F.when(ok, F.col("fields")[i]) for i, name in enumerate(RAW_FIELDS)}
+    parsed = [raw[n].alias(n) for n in RAW_FIELDS]
+    parsed += [C.lenient_double_raw(raw[n]).alias(f"_v_{n}") for n in DATE_PARTS + COORDINATES]
+    parsed += [C.clean_text(raw[n]).alias(f"_t_{n}") for n in EVENT_TEXTS]
+    for n in MEASURES:
+        parsed += [
+            C.measure_number(raw[n]).alias(f"_m_{n}"),
+            C.measure_is_null(raw[n]).alias(f"_n_{n}"),
+            C.measure_is_plain(raw[n]).alias(f"_p_{n}"),
+        ]
+    return data.select(
+        "file_name", "record_no", "n_fields", F.inline(F.array(F.struct(*parsed)))
     )
 
 
+def wide_records(records: DataFrame) -> DataFrame:
+    """Data records of exactly 26 fields, parsed (see :func:`parsed_records`)."""
+    return parsed_records(records).where(F.col("n_fields") == RAW_WIDTH)
+
+
 def _finding(column: str | None, reason: Column) -> Column:
     return F.struct(F.lit(column).cast("string").alias("column"), reason.alias("reason"))
 
 
+def _finite(v: Column) -> Column:
+    return ~C.is_non_finite(v)
+
+
 def event_findings() -> Column:
-    """Failed event checks of a wide record, as an array of (column, reason)."""
+    """Failed event checks of a parsed record, as an array of (column, reason)."""
     checks = []
     for name in DATE_PARTS:
-        raw = C.lenient_double_raw(F.col(name))
-        reason = F.when(C.is_non_finite(raw), F.lit("non_finite")).when(
-            C.lenient_int_range_error(F.col(name)), F.lit("int_range")
+        v = F.col(f"_v_{name}")
+        reason = F.when(~_finite(v), F.lit("non_finite")).when(
+            ~C.in_int_range(v), F.lit("int_range")
         )
         checks.append(_finding(name, reason))
     for name in COORDINATES:
-        raw = C.lenient_double_raw(F.col(name))
-        checks.append(_finding(name, F.when(C.is_non_finite(raw), F.lit("non_finite"))))
+        v = F.col(f"_v_{name}")
+        checks.append(_finding(name, F.when(~_finite(v), F.lit("non_finite"))))
     for name in EVENT_TEXTS:
-        too_long = F.length(C.clean_text(F.col(name))) > MAX_TEXT_LENGTH
+        too_long = F.length(F.col(f"_t_{name}")) > MAX_TEXT_LENGTH
         checks.append(_finding(name, F.when(too_long, F.lit("too_long"))))
     return F.array(*checks)
 
 
+def _measure_reason(name: str, kind: str) -> Column:
+    v, blank, plain = F.col(f"_m_{name}"), F.col(f"_n_{name}"), F.col(f"_p_{name}")
+    bad_text = ~blank & (~plain | ~_finite(v))
+    reason = F.when(bad_text, F.lit("measure_text"))
+    if kind == "int":
+        reason = reason.when(plain & ~C.in_int_range(v), F.lit("int_range"))
+    return reason
+
+
 def measure_findings(measures: dict[str, str]) -> Column:
-    return F.array(
-        *[_finding(name, C.measure_error(F.col(name), kind)) for name, kind in measures.items()]
-    )
+    return F.array(*[_finding(n, _measure_reason(n, kind)) for n, kind in measures.items()])
 
 
 def _failed(findings: Column) -> Column:
@@ -86,13 +121,34 @@ def _passes(findings: Column) -> Column:
 
 
 def event_columns() -> list[Column]:
-    cols = [C.lenient_int(F.col(n)).alias(n) for n in ("year", "month", "day")]
-    cols.append(F.lit(None).cast("int").alias("hour"))
-    cols += [C.lenient_int(F.col(n)).alias(n) for n in ("minute", "second")]
-    cols.append(C.clean_text(F.col("cause_code")).alias("cause_code"))
-    cols += [C.lenient_double(F.col(n)).alias(n) for n in COORDINATES]
-    cols += [C.clean_text(F.col(n)).alias(n) for n in ("country", "location")]
-    return cols
+    def part(n: str) -> Column:
+        v = F.col(f"_v_{n}")
+        return F.when(_finite(v) & C.in_int_range(v), v.cast("int")).alias(n)
+
+    def coordinate(n: str) -> Column:
+        v = F.col(f"_v_{n}")
+        return F.when(_finite(v), v).alias(n)
+
+    return [
+        part("year"),
+        part("month"),
+        part("day"),
+        F.lit(None).cast("int").alias("hour"),
+        part("minute"),
+        part("second"),
+        F.col("_t_cause_code").alias("cause_code"),
+        coordinate("latitude"),
+        coordinate("longitude"),
+        F.col("_t_country").alias("country"),
+        F.col("_t_location").alias("location"),
+    ]
+
+
+def _measure(n: str, kind: str) -> Column:
+    v = F.col(f"_m_{n}")
+    if kind == "int":
+        return F.when(C.in_int_range(v), v.cast("int")).alias(n)
+    return F.when(_finite(v), v).alias(n)
 
 
 def tsunami_columns() -> list[Column]:
@@ -104,7 +160,7 @@ def tsunami_columns() -> list[Column]:
         "deposits_num",
         "max_weater_height",
     ]
-    return [C.measure_value(F.col(n), TSUNAMI_MEASURES[n]).alias(n) for n in order]
+    return [_measure(n, TSUNAMI_MEASURES[n]) for n in order]
 
 
 def damage_columns() -> list[Column]:
@@ -122,7 +178,7 @@ def damage_columns() -> list[Column]:
         if n in DAMAGE_DESCRIPTIONS:
             out.append(C.description(F.col(n)).alias(n))
         else:
-            out.append(C.measure_value(F.col(n), DAMAGE_MEASURES[n]).alias(n))
+            out.append(_measure(n, DAMAGE_MEASURES[n]))
     return out
 
 
@@ -152,8 +208,8 @@ def project_location(wide: DataFrame) -> DataFrame:
     return wide.select(
         "file_name",
         "record_no",
-        C.clean_text(F.col("country")).alias("country"),
-        C.clean_text(F.col("location")).alias("location"),
+        F.col("_t_country").alias("country"),
+        F.col("_t_location").alias("location"),
     )
 
 
@@ -173,7 +229,7 @@ def nullable_tokens(wide: DataFrame) -> DataFrame:
 
 
 def all_findings() -> Column:
-    """Every failed check of a 26-field record."""
+    """Every failed check of a parsed 26-field record."""
     return F.concat(
         _failed(event_findings()),
         _failed(measure_findings(TSUNAMI_MEASURES)),
@@ -183,16 +239,13 @@ def all_findings() -> Column:
 
 def validation_findings(records: DataFrame) -> DataFrame:
     """One row per failed check of every data record: ``file_name, record_no, column, reason``."""
-    data = data_records(records)
-    width = data.where(F.col("n_fields") != RAW_WIDTH).select(
+    width = data_records(records).where(F.col("n_fields") != RAW_WIDTH).select(
         "file_name",
         "record_no",
         F.lit(None).cast("string").alias("column"),
         F.lit("width").alias("reason"),
     )
-    checked = wide_records(records).select(
-        "file_name", "record_no", F.inline(all_findings())
-    )
+    checked = wide_records(records).select("file_name", "record_no", F.inline(all_findings()))
     return width.unionByName(checked)
 
 
@@ -203,15 +256,9 @@ def clean_rows(records: DataFrame) -> DataFrame:
     record that does not have 26 fields); ``valid`` is true when it is empty.
     Records of another width carry null model columns.
     """
-    data = data_records(records)
-    fields = [
-        F.when(F.col("n_fields") == RAW_WIDTH, F.col("fields")[i]).alias(name)
-        for i, name in enumerate(RAW_FIELDS)
-    ]
-    wide = data.select("file_name", "record_no", "n_fields", *fields)
     width = F.array(_finding(None, F.lit("width")))
     findings = F.when(F.col("n_fields") == RAW_WIDTH, all_findings()).otherwise(width)
-    return wide.select(
+    return parsed_records(records).select(
         "file_name",
         "record_no",
         findings.alias("findings"),

@@ -152,12 +152,17 @@ def scan_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     Field values are kept exactly; nothing is trimmed or converted.
     """
     records = assemble_records(number_lines(lines, block_lines))
-    return records.select(
+    # The split runs inside a generator: Catalyst never pushes a filter on a
+    # generator's output below it, so filters on the fields (validation,
+    # widths) cannot inline the split into every field reference, and each
+    # record is split exactly once.
+    parsed = records.select(
         "file_name",
         F.col("record_no").cast("long").alias("record_no"),
         "first_line",
-        split_fields(F.col("text")).alias("fields"),
-    ).select(
+        F.inline(F.array(F.struct(split_fields(F.col("text")).alias("fields")))),
+    )
+    return parsed.select(
         "file_name",
         "record_no",
         "first_line",

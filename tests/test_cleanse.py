@@ -102,3 +102,32 @@ def test_validation_findings(case):
     assert set(got) == expected
     reasons = {r[3] for r in expected}
     assert {"width", "measure_text"} <= reasons
+
+
+def test_column_rules_on_odd_values(spark):
+    # Made-up field values covering each lenient and strict parsing rule.
+    from pyspark.sql import functions as F
+
+    from runup.functions import cleansing as C
+
+    values = ["", " 12.9 ", "-12.9", "1_0", "1__0", "1e1", ".5", "5.", "1d", "0x1p3", "n/a",
+              "nan", "-Infinity", "INF", "3000000000", "  7\t", "null", "NULL", " 3", "1+1",
+              "many", "20.9", "1e400", "٢"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select(
+        "v",
+        C.lenient_double(F.col("v")).alias("d"),
+        C.lenient_int(F.col("v")).alias("i"),
+        C.measure_value(F.col("v"), "int").alias("mi"),
+        C.measure_value(F.col("v"), "double").alias("md"),
+        C.clean_text(F.col("v")).alias("t"),
+    ).collect()
+    for r in got:
+        f = brute.lenient_float(r.v)
+        finite = f == f and abs(f) != float("inf")
+        assert r.d == (f if finite else None), r
+        assert r.i == (int(f) if finite and -2**31 - 1 < f < 2**31 else None), r
+        mi, why_i = brute.measure(r.v, "int")
+        md, why_d = brute.measure(r.v, "double")
+        assert r.mi == mi and r.md == md, r
+        assert r.t == brute.text(r.v), r
