@@ -23,22 +23,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, plus the four separator controls Python's str.strip removes.
-_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-# Decimal number in float grammar: digits with optional point, or a point and digits.
-_FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Plain decimal measure: same grammar, nothing around it.
-_PLAIN = _FLOAT
-_NON_FINITE = r"(?i)^[+-]?(nan|inf|infinity)$"
+# Unicode white space (the White_Space property) plus the four separator
+# controls U+001C..U+001F, which Python's str.strip also removes.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+_SPACE_RUN = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WHITE_SPACE) + "]+"
+_EDGE_SPACE = f"^{_SPACE_RUN}|{_SPACE_RUN}$"
+# Characters a decimal number in float grammar is written with.  Over this
+# alphabet Spark's string-to-double conversion accepts exactly the strings of
+# the grammar [+-](digits[.digits*] | .digits)[(e|E)[+-]digits].
+_NUMBER_CHARS = "0123456789+-.eE"
+# Spellings of not-a-number and infinity, after lower-casing.
+NON_FINITE_WORDS = ["nan", "+nan", "-nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 _DIGIT_UNDERSCORE = r"(?<=[0-9])_(?=[0-9])"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
 
+def _edge_is_space(c: Column) -> Column:
+    first = F.substring(c, 1, 1)
+    last = F.substring(c, -1, 1)
+    spaces = F.lit(WHITE_SPACE)
+    return (F.length(c) > 0) & ((F.instr(spaces, first) > 0) | (F.instr(spaces, last) > 0))
+
+
 def strip_space(c: Column) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.regexp_replace(c, _SPACE, "")
+    """Remove Unicode white space from both ends.
+
+    The regular expression only runs for values that start or end with white
+    space; every other value is returned as it is.
+    """
+    return F.when(_edge_is_space(c), F.regexp_replace(c, _EDGE_SPACE, "")).otherwise(c)
 
 
 def clean_text(c: Column) -> Column:
@@ -57,8 +76,31 @@ def description(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
+def drop_digit_underscores(t: Column) -> Column:
+    """Remove underscores that sit between two digits, as Python's float() allows."""
+    return F.when(F.instr(t, "_") > 0, F.regexp_replace(t, _DIGIT_UNDERSCORE, "")).otherwise(t)
+
+
 def _lenient_token(c: Column) -> Column:
-    return F.regexp_replace(strip_space(c), _DIGIT_UNDERSCORE, "")
+    return drop_digit_underscores(strip_space(c))
+
+
+def decimal_value(t: Column) -> Column:
+    """The value of ``t`` when it is a decimal number in float grammar, else null."""
+    return _decimal(t)
+
+
+def lenient_value(t: Column) -> Column:
+    """Lenient float of a stripped, underscore-free token: its value, NaN for
+    nan or infinity words, 0.0 for anything else."""
+    words = F.when(F.lower(t).isin(NON_FINITE_WORDS), F.lit(float("nan")))
+    return F.coalesce(_decimal(t), words, F.lit(0.0))
+
+
+def _decimal(t: Column) -> Column:
+    """The value of ``t`` when it is a decimal number in float grammar, else null."""
+    only_number_chars = F.translate(t, _NUMBER_CHARS, "") == ""
+    return F.when(only_number_chars & (t != ""), t.try_cast("double"))
 
 
 def in_int_range(v: Column) -> Column:
@@ -68,9 +110,7 @@ def in_int_range(v: Column) -> Column:
 
 def lenient_double_raw(c: Column) -> Column:
     """The float value of a lenient number, 0.0 when it does not parse, NaN/inf kept."""
-    t = _lenient_token(c)
-    words = F.when(t.rlike(_NON_FINITE), F.lit(float("nan")))
-    return F.coalesce(F.when(t.rlike(_FLOAT), t.try_cast("double")), words, F.lit(0.0))
+    return lenient_value(_lenient_token(c))
 
 
 def is_non_finite(v: Column) -> Column:
@@ -97,17 +137,17 @@ def measure_is_null(c: Column) -> Column:
 
 
 def measure_is_plain(c: Column) -> Column:
-    return c.rlike(_PLAIN)
+    return _decimal(c).isNotNull()
 
 
 def measure_number(c: Column) -> Column:
     """The float value of a plain decimal measure, else null."""
-    return F.when(measure_is_plain(c), c.try_cast("double"))
+    return _decimal(c)
 
 
 def measure_value(c: Column, kind: str) -> Column:
     """A measure in its stored type; null when blank, 'null' or not a valid number."""
-    v = F.when(measure_is_plain(c), c.try_cast("double"))
+    v = _decimal(c)
     if kind == "int":
         return F.when(in_int_range(v), v.cast("int"))
     return F.when(~is_non_finite(v), v)

@@ -43,24 +43,45 @@ def parsed_records(records: DataFrame) -> DataFrame:
     it carries ``_v_<name>`` (lenient float of a date part or coordinate),
     ``_t_<name>`` (cleaned event text), and for each measure ``_m_<name>``
     (its float value when it is a plain number), ``_n_<name>`` (blank or
-    null) and ``_p_<name>`` (a plain number).  The parsed values come out of a
-    generator, which Catalyst keeps as a boundary: checks and projections above
-    it reuse each parsed value instead of re-parsing the text per reference.
+    null) and ``_p_<name>`` (a plain number).
+
+    Parsing runs in stages - raw text, stripped text, underscore-free text,
+    values - so every expression reads plain columns of the stage before and
+    the generated code stays small.  The values come out of a generator, which
+    Catalyst keeps as a boundary: checks and projections above it reuse each
+    value instead of inlining the parse into every reference.
     """
-    data = data_records(records)
+    numeric = DATE_PARTS + COORDINATES
     ok = F.col("n_fields") == RAW_WIDTH
-    raw = {name: F.when(ok, F.col("fields")[i]) for i, name in enumerate(RAW_FIELDS)}
-    parsed = [raw[n].alias(n) for n in RAW_FIELDS]
-    parsed += [C.lenient_double_raw(raw[n]).alias(f"_v_{n}") for n in DATE_PARTS + COORDINATES]
-    parsed += [C.clean_text(raw[n]).alias(f"_t_{n}") for n in EVENT_TEXTS]
+    raw = data_records(records).select(
+        "file_name",
+        "record_no",
+        "n_fields",
+        *[F.when(ok, F.col("fields")[i]).alias(n) for i, n in enumerate(RAW_FIELDS)],
+    )
+    stripped = raw.select(
+        "*", *[C.strip_space(F.col(n)).alias(f"_s_{n}") for n in numeric + EVENT_TEXTS]
+    )
+    tokens = stripped.select(
+        "*", *[C.drop_digit_underscores(F.col(f"_s_{n}")).alias(f"_u_{n}") for n in numeric]
+    )
+    values = tokens.select(
+        "*",
+        *[C.lenient_value(F.col(f"_u_{n}")).alias(f"_v_{n}") for n in numeric],
+        *[F.coalesce(F.lower(F.col(f"_s_{n}")), F.lit("")).alias(f"_t_{n}") for n in EVENT_TEXTS],
+        *[C.decimal_value(F.col(n)).alias(f"_m_{n}") for n in MEASURES],
+    )
+    out = [F.col(n) for n in RAW_FIELDS]
+    out += [F.col(f"_v_{n}") for n in numeric]
+    out += [F.col(f"_t_{n}") for n in EVENT_TEXTS]
     for n in MEASURES:
-        parsed += [
-            C.measure_number(raw[n]).alias(f"_m_{n}"),
-            C.measure_is_null(raw[n]).alias(f"_n_{n}"),
-            C.measure_is_plain(raw[n]).alias(f"_p_{n}"),
+        out += [
+            F.col(f"_m_{n}"),
+            C.measure_is_null(F.col(n)).alias(f"_n_{n}"),
+            F.col(f"_m_{n}").isNotNull().alias(f"_p_{n}"),
         ]
-    return data.select(
-        "file_name", "record_no", "n_fields", F.inline(F.array(F.struct(*parsed)))
+    return values.select(
+        "file_name", "record_no", "n_fields", F.inline(F.array(F.struct(*out)))
     )
 
 
@@ -237,16 +258,19 @@ def all_findings() -> Column:
     )
 
 
+def record_findings() -> Column:
+    """Every failed check of a parsed data record; a record of another width
+    has the single finding ``width``."""
+    width = F.array(_finding(None, F.lit("width")))
+    return F.when(F.col("n_fields") == RAW_WIDTH, all_findings()).otherwise(width)
+
+
 def validation_findings(records: DataFrame) -> DataFrame:
-    """One row per failed check of every data record: ``file_name, record_no, column, reason``."""
-    width = data_records(records).where(F.col("n_fields") != RAW_WIDTH).select(
-        "file_name",
-        "record_no",
-        F.lit(None).cast("string").alias("column"),
-        F.lit("width").alias("reason"),
-    )
-    checked = wide_records(records).select("file_name", "record_no", F.inline(all_findings()))
-    return width.unionByName(checked)
+    """One row per failed check of every data record: ``file_name, record_no, column, reason``.
+
+    One pass over the parsed records; records that pass give no row.
+    """
+    return parsed_records(records).select("file_name", "record_no", F.inline(record_findings()))
 
 
 def clean_rows(records: DataFrame) -> DataFrame:
@@ -256,12 +280,10 @@ def clean_rows(records: DataFrame) -> DataFrame:
     record that does not have 26 fields); ``valid`` is true when it is empty.
     Records of another width carry null model columns.
     """
-    width = F.array(_finding(None, F.lit("width")))
-    findings = F.when(F.col("n_fields") == RAW_WIDTH, all_findings()).otherwise(width)
     return parsed_records(records).select(
         "file_name",
         "record_no",
-        findings.alias("findings"),
+        record_findings().alias("findings"),
         *event_columns(),
         *tsunami_columns(),
         *damage_columns(),

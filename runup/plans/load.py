@@ -3,7 +3,7 @@
 The load runs in three phases:
 
 1. **Plan.**  Every file's data records are parsed, cleaned and checked once
-   (the parsed records are kept for the next phase).  One row per file says
+   (the cleaned records are kept for the next phase).  One row per file says
    whether it loads (every data record has 26 fields and passes every check)
    and how many records it adds.  Files already in the model's load log are
    skipped, so a rerun after a stop never stores a file twice.
@@ -117,9 +117,10 @@ def load_catalogue(
     for progress reporting.  Returns one row per file in the model's log:
     ``file_name, status, records, first_event_id, last_event_id``.
     """
-    records = scan_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parsed and cleaned once, kept for planning and staging; a lost partition
+    # is recomputed from its deterministic lineage.
+    rows = clean_rows(scan_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = clean_rows(records)
         done = store.loads().select("file_name")
         pending = file_plan(lines, rows).join(done, "file_name", "left_anti")
         base = store.max_ids()
@@ -130,7 +131,7 @@ def load_catalogue(
             schemas = _stage(rows, plan, staging)
             _write_batches(store, plan, staging, schemas, batches, base, on_commit)
     finally:
-        records.unpersist()
+        rows.unpersist()
     return store.loads().select(*RESULT_COLUMNS)
 
 

@@ -48,11 +48,12 @@ def _quote_parity(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
+    # Only a field that starts with a quote can be quoted; the others skip the
+    # regular expressions entirely.
     inner = F.regexp_extract(field, _QUOTED_HEAD, 1)
     rest = F.regexp_replace(field, _QUOTED_HEAD, "")
-    return F.when(
-        field.rlike(_QUOTED_HEAD), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
-    ).otherwise(field)
+    quoted = F.startswith(field, F.lit('"')) & field.rlike(_QUOTED_HEAD)
+    return F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def split_fields(text: Column) -> Column:
