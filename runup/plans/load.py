@@ -30,12 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runup.operators.lineage import materialize
+from runup.operators.lineage import materialize, scratch_folder
 from runup.operators.prefix import running_before
 from runup.plans.cleanse import clean_rows
 from runup.schema import DAMAGE_SCHEMA, EVENT_SCHEMA, PREAMBLE_RECORDS, TSUNAMI_SCHEMA
 from runup.sources.delimited import scan_records
-from runup.sources.store import ModelStore, new_batch_name, work_folder
+from runup.sources.store import ModelStore, new_batch_name
 from runup.sources.tables import read_lines
 
 # Records per load batch; a batch is the unit that commits atomically.
@@ -182,7 +182,7 @@ def open_model(spark: SparkSession, tables_dir: str, model_dir: str | None = Non
 
     Without ``model_dir`` a new folder is made under the checkpoint folder.
     """
-    store = ModelStore(spark, model_dir or work_folder(spark, "model"))
+    store = ModelStore(spark, model_dir or scratch_folder(spark, "model"))
     store.initialise(tables_dir)
     return store
 

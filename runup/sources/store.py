@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runup.operators.lineage import scratch_folder as work_folder
 from runup.schema import MODEL_SCHEMAS
 from runup.sources.tables import STORED_NAMES, Model, read_table
 

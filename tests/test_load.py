@@ -48,6 +48,14 @@ def test_load_matches_brute_force(spark, scratch, expected_sf001):
     assert {r.file_name for r in store.rejects().select("file_name").distinct().collect()} == rejected
 
 
+def test_load_on_odd_tables(spark, scratch, data_root):
+    folder = os.path.join(data_root, "odd")
+    expected = brute.load(os.path.join(folder, "catalogue_lines.parquet"), _start(folder))
+    store = open_model(spark, folder, os.path.join(scratch, "load-odd"))
+    result = load_catalogue(store, read_lines(spark, folder), batch_rows=4000)
+    _check(store, result, expected)
+
+
 def test_rerun_loads_nothing_new(spark, scratch, expected_sf001):
     folder, expected = expected_sf001
     store = open_model(spark, folder, os.path.join(scratch, "load-twice"))

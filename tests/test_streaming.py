@@ -75,8 +75,8 @@ def test_stream_with_stop_and_late_arrivals_equals_batch(spark, scratch, setting
     deaths = {r.country: (r.events, r.total_deaths)
               for r in streamed_deaths_by_country(store, start).collect()}
     new = batch.model()
-    base = max(r.id for r in read_lines(spark, tables).sparkSession.read.parquet(
-        os.path.join(tables, "hazard_event.parquet")).select("id").collect())
+    stored = spark.read.parquet(os.path.join(tables, "hazard_event.parquet"))
+    base = stored.agg(F.max("id")).first()[0]
     ev = new.event.where(F.col("id") > base)
     joined = new.damage.join(new.tsunami.select(F.col("id").alias("tsunami_id"), "event_id"), "tsunami_id") \
         .join(ev.select(F.col("id").alias("event_id"), "country"), "event_id")
