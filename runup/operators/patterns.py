@@ -7,13 +7,16 @@ expressions by column expressions, so matching runs on the JVM.
 
 :func:`like_join` finds, for each row of patterns, the rows of a value table
 that match.  It never compares every pattern with every value: each pattern
-is routed to the values that can match it through an equi-join key.
+is routed to the values that can match it through an equi-join key, on top of
+any extra equi-join keys the caller gives.
 
 * A pattern without wildcards can only match an equal value: equi-join on it.
-* A pattern with a literal character can only match values containing that
-  character: the values are exploded into their distinct characters (at most
-  one row per character of a value) and joined on the pattern's first literal
-  character.
+* A pattern with two adjacent literal characters can only match values
+  containing that pair: values are exploded into their distinct character
+  pairs (fewer than one per character of a value) and joined on the pattern's
+  first literal pair.
+* A pattern with a single literal character between wildcards is routed the
+  same way on that character.
 * A pattern of wildcards only matches by length: exactly the number of ``_``
   without ``%``, at least that many with ``%``.  It is expanded to every
   allowed length up to the longest value and joined on length.
@@ -21,6 +24,8 @@ is routed to the values that can match it through an equi-join key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,30 +49,65 @@ def like_match(value: Column, pattern: Column) -> Column:
     )
 
 
-def _first_literal(p: Column) -> Column:
-    return F.regexp_extract(p, r"([^%_])", 1)
+def _literal_pair(p: Column) -> Column:
+    return F.regexp_extract(p, r"(?s)([^%_]{2})", 1)
+
+
+def _literal_char(p: Column) -> Column:
+    return F.regexp_extract(p, r"(?s)([^%_])", 1)
+
+
+def _grams(v: Column, size: int) -> Column:
+    """Distinct substrings of ``size`` characters of ``v``."""
+    return F.array_distinct(
+        F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(v) - size + 1, F.lit(0))),
+            lambda i: F.substring(v, i, size),
+        )
+    )
 
 
-def like_join(patterns: DataFrame, pattern_col: str, values: DataFrame, value_col: str) -> DataFrame:
+def like_join(
+    patterns: DataFrame,
+    pattern_col: str,
+    values: DataFrame,
+    value_col: str,
+    keys: Sequence[tuple[str, str]] = (),
+) -> DataFrame:
     """Pairs of pattern rows and value rows where the value matches the pattern.
 
+    ``keys`` are extra (pattern column, value column) pairs that must be equal.
     Returns every column of both inputs for each matching pair; the column
     names of the two inputs must not overlap.
     """
     p, v = F.col(pattern_col), F.col(value_col)
+
+    def on(extra: Column | None = None) -> Column:
+        cond = extra
+        for pk, vk in keys:
+            eq = F.col(pk) == F.col(vk)
+            cond = eq if cond is None else cond & eq
+        return cond
+
     exact = patterns.where(~has_wildcard(p))
-    by_exact = exact.join(values, exact[pattern_col] == values[value_col], "inner")
+    by_exact = exact.join(values, on(F.col(pattern_col) == F.col(value_col)), "inner")
 
     wild = patterns.where(has_wildcard(p))
-    anchored = wild.withColumn("_anchor", _first_literal(p)).where(F.col("_anchor") != "")
-    chars = values.withColumn(
-        "_anchor", F.explode(F.array_distinct(F.regexp_extract_all(v, F.lit("(?s)(.)"), 1)))
-    )
-    by_char = (
-        anchored.join(chars, "_anchor").where(F.regexp_like(v, like_regex(p))).drop("_anchor")
-    )
-
-    bare = wild.where(_first_literal(p) == "")
+    by_gram = []
+    pair, single = _literal_pair(p), _literal_char(p)
+    for size, anchor, chosen in (
+        (2, pair, pair != ""),
+        (1, single, (pair == "") & (single != "")),
+    ):
+        routed = wild.where(chosen).withColumn("_anchor", anchor)
+        grams = values.select("*", F.explode(_grams(v, size)).alias("_gram"))
+        by_gram.append(
+            routed.join(grams, on(F.col("_anchor") == F.col("_gram")), "inner")
+            .where(F.regexp_like(v, like_regex(p)))
+            .drop("_anchor", "_gram")
+        )
+
+    bare = wild.where(single == "")
     # The longest value bounds the lengths a bare '%' pattern must be expanded to.
     longest = values.agg(F.max(F.length(v))).first()[0] or 0
     n_any = F.length(F.regexp_replace(p, "%", ""))
@@ -75,5 +115,10 @@ def like_join(patterns: DataFrame, pattern_col: str, values: DataFrame, value_co
         F.locate("%", p) > 0, F.sequence(n_any, F.greatest(n_any, F.lit(longest)))
     ).otherwise(F.array(n_any))
     expanded = bare.withColumn("_len", F.explode(lengths))
-    by_len = expanded.join(values.withColumn("_len", F.length(v)), "_len").drop("_len")
-    return by_exact.unionByName(by_char).unionByName(by_len)
+    sized = values.withColumn("_vlen", F.length(v))
+    by_len = expanded.join(sized, on(F.col("_len") == F.col("_vlen")), "inner").drop("_len", "_vlen")
+
+    out = by_exact
+    for part in (*by_gram, by_len):
+        out = out.unionByName(part)
+    return out

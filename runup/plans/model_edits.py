@@ -81,10 +81,10 @@ def location_like_lookup(model: Model) -> DataFrame:
     """Lowest location id whose country and location match each event pair as LIKE patterns.
 
     Pairs without wildcards are equi-joined on both columns; pairs with an
-    exact country and a wildcard location are joined on the country and
-    matched by pattern; pairs with a wildcard country are routed by
-    :func:`~runup.operators.patterns.like_join`.  No pair is compared with the
-    whole dimension.
+    exact country and a wildcard location are routed by
+    :func:`~runup.operators.patterns.like_join` within rows of their country;
+    pairs with a wildcard country are routed on the country pattern.  No pair
+    is compared with the whole dimension.
     """
     pairs = event_pairs(model.event).select(
         F.col("country").alias("p_country"), F.col("location").alias("p_location")
@@ -98,10 +98,10 @@ def location_like_lookup(model: Model) -> DataFrame:
     hits_exact = both_exact.join(
         dim, (F.col("p_country") == F.col("d_country")) & (F.col("p_location") == F.col("d_location"))
     )
+    # An exact country with a wildcard location: route the location pattern
+    # within rows of the same country.
     loc_wild = pairs.where(~has_wildcard(pc) & has_wildcard(pl))
-    hits_loc = loc_wild.join(dim, F.col("p_country") == F.col("d_country")).where(
-        like_match(F.col("d_location"), pl)
-    )
+    hits_loc = like_join(loc_wild, "p_location", dim, "d_location", keys=[("p_country", "d_country")])
     country_wild = pairs.where(has_wildcard(pc))
     hits_country = like_join(country_wild, "p_country", dim, "d_country").where(
         like_match(F.col("d_location"), pl)

@@ -86,6 +86,9 @@ def test_like_lookup_wildcards(spark):
             Row(id=14, country="%%", location="_"),
             Row(id=15, country="z%", location="%"),
             Row(id=16, country="nope", location="p"),
+            Row(id=17, country="k", location="lo%me"),
+            Row(id=18, country="a%b", location="_"),
+            Row(id=19, country="zz", location="q\\_"),
         ],
         "id long, country string, location string",
     )
@@ -100,6 +103,9 @@ def test_like_lookup_wildcards(spark):
         ("%%", "_"): 1,
         ("z%", "%"): 3,
         ("nope", "p"): None,
+        ("k", "lo%me"): 5,
+        ("a%b", "_"): 1,
+        ("zz", "q\\_"): 3,
     }
 
 
