@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runup.operators.lineage import materialize, scratch_folder
+from runup.operators.lineage import broadcast_if_small, materialize, scratch_folder
 from runup.operators.prefix import running_before
 from runup.plans.cleanse import clean_rows
 from runup.schema import DAMAGE_SCHEMA, EVENT_SCHEMA, PREAMBLE_RECORDS, TSUNAMI_SCHEMA
@@ -137,7 +137,8 @@ def load_catalogue(
 
 def _stage(rows: DataFrame, plan: DataFrame, staging: str) -> dict[str, T.StructType]:
     """Write cleaned rows and rejects of the pending files, partitioned by batch."""
-    files = plan.select("file_name", "status", "offset", "batch_no")
+    # One row per file: broadcast when its size is proven small.
+    files = broadcast_if_small(plan.select("file_name", "status", "offset", "batch_no"))
     joined = rows.join(files, "file_name")
     loaded = (
         joined.where(F.col("status") == "loaded")
