@@ -11,7 +11,7 @@ from runup.plans import intake
 from runup.sources.delimited import scan_records
 from runup.sources.tables import read_lines
 from tests import brute
-from tests.oracle import assert_matches, duck
+from tests.sql_compare import assert_matches, duck
 
 FOLDERS = ["sf0.001", "odd"]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from runup.plans.load import RESULT_COLUMNS, load_catalogue, open_model
 from runup.sources.tables import read_lines
 from tests import brute
-from tests.oracle import same_rows
+from tests.sql_compare import same_rows
 
 
 def _start(folder: str) -> dict[str, list[tuple]]:

@@ -12,7 +12,7 @@ from pyspark.sql import Row
 from runup.plans import model_edits as M
 from runup.plans.load import open_model
 from runup.sources.tables import Model, read_model
-from tests.oracle import same_rows
+from tests.sql_compare import same_rows
 
 FOLDERS = ["sf0.01", "odd"]
 

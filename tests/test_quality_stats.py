@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from runup.plans import quality, stats
 from runup.sources.tables import read_model
-from tests.oracle import assert_matches, duck, sql_rows
+from tests.sql_compare import assert_matches, duck, sql_rows
 
 FOLDERS = ["sf0.01", "odd"]
 

@@ -6,7 +6,7 @@ import pytest
 
 from runup.plans import reports as R
 from runup.sources.tables import read_model
-from tests.oracle import assert_matches, duck
+from tests.sql_compare import assert_matches, duck
 
 CASES = [
     (R.table_counts, R.TABLE_COUNTS_SQL, False),

@@ -13,7 +13,7 @@ from runup.plans.load import RESULT_COLUMNS, load_catalogue, open_model
 from runup.plans.reports import table_counts
 from runup.sources.tables import read_lines
 from runup.streaming.catalogue import intake_by_day, run_catalogue_stream, streamed_deaths_by_country
-from tests.oracle import same_rows
+from tests.sql_compare import same_rows
 
 
 def land(spark, lines, folder, names):
