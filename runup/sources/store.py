@@ -3,6 +3,7 @@
 Layout under the folder's root::
 
     event/    tsunami/    damage/    location/    Parquet, partitioned by load_batch
+    _base/        the tables folder the model started from, read in place
     _loads/       one row per delivered file handled by a committed batch
     _rejects/     every failed check of a rejected file
     _batches/     one row per committed batch: the commit marker
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runup.schema import MODEL_SCHEMAS
-from runup.sources.tables import STORED_NAMES, Model, read_table
+from runup.sources.tables import STORED_NAMES, Model, conform_model_table, read_table
 
 LINKED = ("event", "tsunami", "damage")
 BATCH = "load_batch"
@@ -55,6 +56,12 @@ REJECTS_SCHEMA = T.StructType(
         T.StructField(BATCH, T.StringType()),
     ]
 )
+BASE_SCHEMA = T.StructType(
+    [
+        T.StructField("tables_dir", T.StringType()),
+        T.StructField(BATCH, T.StringType()),
+    ]
+)
 BATCHES_SCHEMA = T.StructType(
     [
         T.StructField(BATCH, T.StringType()),
@@ -123,10 +130,27 @@ class ModelStore:
         df = self.spark.read.schema(full).parquet(self.path(name))
         return df.where(F.col(BATCH).isin(batches))
 
+    def _bases(self) -> dict[str, str]:
+        """Tables folders the model started from, by the batch that adopted them."""
+        if not self._exists("_base"):
+            return {}
+        rows = self.spark.read.schema(BASE_SCHEMA).parquet(self.path("_base")).collect()
+        return {r[BATCH]: r["tables_dir"] for r in rows}
+
     def table(self, name: str, batches: list[str] | None = None) -> DataFrame:
-        """Committed rows of a model table (``event``, ``tsunami``, ``damage``, ``location``)."""
+        """Committed rows of a model table (``event``, ``tsunami``, ``damage``, ``location``).
+
+        Rows of an adopted tables folder are read in place, then the rows
+        appended by later batches.
+        """
         batches = self.committed() if batches is None else batches
-        return self._read_partitioned(name, MODEL_SCHEMAS[name], batches).drop(BATCH)
+        rows = self._read_partitioned(name, MODEL_SCHEMAS[name], batches).drop(BATCH)
+        bases = self._bases()
+        for batch in batches:
+            if batch in bases:
+                stored = read_table(self.spark, bases[batch], STORED_NAMES[name])
+                rows = conform_model_table(stored, name).unionByName(rows)
+        return rows
 
     def model(self) -> Model:
         batches = self.committed()
@@ -171,19 +195,18 @@ class ModelStore:
     # -- set-up -------------------------------------------------------------
 
     def initialise(self, tables_dir: str | None = None) -> None:
-        """Create the model, empty or holding the stored tables of ``tables_dir``.
+        """Create the model, empty or starting from the stored tables of ``tables_dir``.
 
-        Does nothing when the folder already holds a committed model.
+        Stored tables are adopted in place, not copied: the first batch only
+        records their folder, which must stay unchanged while the model uses
+        it.  Does nothing when the folder already holds a committed model.
         """
         if self.committed(tables=False):
             return
         batch = new_batch_name(0)
-        for name, schema in MODEL_SCHEMAS.items():
-            if tables_dir is None:
-                rows = self.spark.createDataFrame([], schema)
-            else:
-                rows = read_table(self.spark, tables_dir, STORED_NAMES[name])
-            self.append(name, rows, batch)
+        if tables_dir is not None:
+            base = self.spark.createDataFrame([(tables_dir, batch)], BASE_SCHEMA)
+            base.coalesce(1).write.mode("append").parquet(self.path("_base"))
         self.commit(batch, snapshot=True)
 
     def replace(self, tables: dict[str, DataFrame]) -> str:

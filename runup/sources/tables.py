@@ -53,7 +53,7 @@ class Model:
         return getattr(self, name)
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
+def conform_model_table(df: DataFrame, name: str) -> DataFrame:
     """Select the model columns of ``name`` in their fixed order and types."""
     schema = MODEL_SCHEMAS[name]
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -63,7 +63,7 @@ def read_model(spark: SparkSession, tables_dir: str) -> Model:
     """The stored model tables of a tables folder."""
     return Model(
         **{
-            name: _conform(read_table(spark, tables_dir, stored), name)
+            name: conform_model_table(read_table(spark, tables_dir, stored), name)
             for name, stored in STORED_NAMES.items()
         }
     )
