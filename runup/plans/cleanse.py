@@ -337,6 +337,24 @@ def reject_summary(findings: DataFrame) -> DataFrame:
     )
 
 
+def rejected_files(findings: DataFrame) -> DataFrame:
+    """One row per file that would be rejected, to send back to whoever delivered it.
+
+    ``first_record_no`` is the first failing data record, ``records`` the
+    number of failing records and ``reasons`` the distinct reasons, sorted.
+    """
+    return findings.groupBy("file_name").agg(
+        F.min("record_no").alias("first_record_no"),
+        F.count_distinct("record_no").alias("records"),
+        F.sort_array(F.collect_set("reason")).alias("reasons"),
+    )
+
+
+def rejected_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of ``tables_dir`` that would be rejected, with their failing records and reasons."""
+    return rejected_files(load_validation_job(spark, tables_dir))
+
+
 def reject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why files fail to load: findings, records and files per reason."""
     return reject_summary(load_validation_job(spark, tables_dir))

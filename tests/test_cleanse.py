@@ -131,3 +131,25 @@ def test_column_rules_on_odd_values(spark):
         md, why_d = brute.measure(r.v, "double")
         assert r.mi == mi and r.md == md, r
         assert r.t == brute.text(r.v), r
+
+
+def test_rejected_files(case):
+    recs, records = case
+    failing = {}
+    for key, fields in recs.items():
+        if key[1] <= 2:
+            continue
+        if len(fields) != 26:
+            failing.setdefault(key[0], []).append((key[1], "width"))
+            continue
+        rec = dict(zip(brute.FIELDS, fields))
+        for _, why in brute.event(rec)[1] + brute.measures(rec, brute.TSUNAMI)[1] + \
+                brute.measures(rec, brute.DAMAGE)[1]:
+            failing.setdefault(key[0], []).append((key[1], why))
+    expected = {
+        f: (min(n for n, _ in v), len({n for n, _ in v}), sorted({w for _, w in v}))
+        for f, v in failing.items()
+    }
+    got = {r.file_name: (r.first_record_no, r.records, list(r.reasons))
+           for r in cleanse.rejected_files(cleanse.validation_findings(records)).collect()}
+    assert got == expected and got
