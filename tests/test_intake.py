@@ -99,3 +99,15 @@ def test_resent_files(spark, folder):
     assert_matches(
         intake.resent_files(read_lines(spark, folder)), duck(folder), intake.RESENT_FILES_SQL
     )
+
+
+def test_late_and_resent_files_at_larger_scale(spark, data_root):
+    # The larger tables hold late and resent files; the small ones hold none.
+    folder = os.path.join(data_root, "sf0.1")
+    con = duck(folder)
+    lines = read_lines(spark, folder)
+    late = intake.late_files(lines)
+    resent = intake.resent_files(lines)
+    assert late.count() > 0 and resent.count() > 0
+    assert_matches(late, con, intake.LATE_FILES_SQL)
+    assert_matches(resent, con, intake.RESENT_FILES_SQL)

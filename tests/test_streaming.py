@@ -87,3 +87,37 @@ def test_stream_with_stop_and_late_arrivals_equals_batch(spark, scratch, setting
     late = {r.file_name for r in late_files(lines).collect()}
     by_day = {r.day: (r.files, r.data_records) for r in intake_by_day(store).collect()}
     assert sum(v[0] for v in by_day.values()) == len(names) - len(late)
+
+
+def test_stream_intake_drops_late_files(spark, scratch, data_root):
+    from runup.plans.intake import file_inventory
+
+    tables = os.path.join(data_root, "sf0.001")
+    lines = read_lines(spark, tables)
+    names = ordered_files(lines)
+    # Made-up lateness: the third delivery claims to be sent five days before the first.
+    late_name = names[2]
+    first_sent = lines.where(F.col("file_name") == names[0]).agg(F.min("sent_at")).first()[0]
+    shifted = lines.withColumn(
+        "sent_at",
+        F.when(
+            F.col("file_name") == late_name,
+            F.lit(str(first_sent)).cast("timestamp_ntz") - F.expr("INTERVAL 5 DAYS"),
+        ).otherwise(F.col("sent_at")),
+    )
+    landing = os.path.join(scratch, "landing-late")
+    land(spark, shifted, landing, names)
+    store = open_model(spark, tables, os.path.join(scratch, "stream-late"))
+    run_catalogue_stream(spark, landing, store, files_per_trigger=2)
+
+    late = {r.file_name for r in late_files(shifted).collect()}
+    assert late_name in late
+    inventory = file_inventory(shifted).where(~F.col("file_name").isin(list(late)))
+    expected = {
+        r.day: (r.files, r.data_records)
+        for r in inventory.groupBy(F.to_date("sent_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("data_records").alias("data_records"))
+        .collect()
+    }
+    got = {r.day: (r.files, r.data_records) for r in intake_by_day(store).collect()}
+    assert got == expected
