@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runup.operators.lineage import materialize
 from runup.operators.prefix import running_before
 from runup.plans.intake import LATE_AFTER_MICROS
 from runup.plans.load import load_catalogue
@@ -95,7 +96,8 @@ class IntakeLog:
         # The latest sending time so far, as text so no time zone is involved.
         latest_before = seen.agg(F.max("sent_at").cast("string")).first()[0]
         fresh = lines.join(seen.select("file_name"), "file_name", "left_anti")
-        rows = _intake_rows(fresh, latest_before)
+        # Written once, then both checked and appended from the written table.
+        rows = materialize(_intake_rows(fresh, latest_before), "intake")
         if not rows.limit(1).count():
             return
         batch = new_batch_name(len(self._batches()))
