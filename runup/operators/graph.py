@@ -1,13 +1,15 @@
 """Connected components of an edge list, as iterated DataFrame joins.
 
-Every node starts labelled with itself.  Each round does two things:
+Every node starts labelled with itself.  Each round does three things:
 
 * *propagate*: a node takes the smallest label among itself and its neighbours;
-* *jump*: a node takes the label of its label (pointer jumping), which halves
-  the remaining distance to the component minimum along chains.
+* *hook*: the node that a label names takes the smaller labels of the neighbours of the
+  nodes that carry it, so whole groups merge at once;
+* *jump*: a node takes the label of its label (pointer jumping).
 
-Rounds repeat until no label changes; each round is written to a scratch
-table so the plan (and the lineage to recompute after a lost executor) stays
+Hooking and jumping together keep the number of rounds near the logarithm of the longest
+chain, whatever the order of its ids.  Rounds repeat until no label changes; each is written
+to a scratch table so the plan (and the lineage to recompute after a lost executor) stays
 one round deep.
 Labels end as the smallest node id of each component.  Every step is an
 equi-join or aggregation keyed by node, so no component is gathered into a
@@ -21,9 +23,6 @@ from pyspark.sql import functions as F
 
 from runup.operators.lineage import materialize
 
-# Safety bound on rounds; pointer jumping converges long before it.
-MAX_ROUNDS = 200
-
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label each node with the smallest node id of its component.
@@ -44,10 +43,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     if nodes is not None:
         ends = ends.unionByName(nodes.select("node"))
     labels = ends.distinct().select("node", F.col("node").alias("label"))
-    for _ in range(MAX_ROUNDS):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
+    while True:
+        own = labels.select(F.col("node").alias("dst"), F.col("label").alias("own"))
+        seen = both.join(labels.withColumnRenamed("node", "src"), "src").join(own, "dst")
+        offered = seen.select(F.explode(F.array("dst", "own")).alias("node"), "label")
         propagated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = propagated.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = propagated.join(parent, "label", "left").select(
@@ -63,4 +62,3 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         labels = rounded.select("node", "label")
         if not rounded.where("changed").limit(1).count():
             return labels
-    raise RuntimeError("connected components did not converge")
