@@ -67,7 +67,6 @@ def find_passages(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
     ``text_key`` tells apart different texts under one id.
     """
-    spark = docs.sparkSession
     width = F.least(F.size("words"), F.lit(SHINGLE))
     windows = materialize(
         windows.withColumn("width", width).withColumn("block", F.pmod(F.xxhash64("passage"), F.lit(1 << 20))),
@@ -106,9 +105,9 @@ def find_passages(docs: DataFrame, windows: DataFrame) -> DataFrame:
                 .select("doc_id", "text_key", start.alias("start"), "size", "item_id")
             )
     if not found:
-        return spark.createDataFrame(
-            [], docs.select("doc_id").schema.add("text_key", "long").add("start", "int").add("size", "int")
-        ).join(windows.select("item_id").limit(0))
+        item = F.lit(None).cast(windows.schema["item_id"].dataType).alias("item_id")
+        none = docs.where("false").select("doc_id", F.xxhash64("text").alias("text_key"))
+        return none.select("*", F.lit(0).alias("start"), F.lit(0).alias("size"), item)
     return reduce(DataFrame.unionByName, found)
 
 
