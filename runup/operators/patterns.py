@@ -39,7 +39,7 @@ def like_regex(p: Column) -> Column:
     quoted = F.replace(p, F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
     quoted = F.replace(quoted, F.lit("%"), F.lit("\\E.*\\Q"))
     quoted = F.replace(quoted, F.lit("_"), F.lit("\\E.\\Q"))
-    return F.concat(F.lit("(?s)^\\Q"), quoted, F.lit("\\E$"))
+    return F.concat(F.lit("(?s)^\\Q"), quoted, F.lit("\\E\\z"))
 
 
 def like_match(value: Column, pattern: Column) -> Column:

@@ -119,10 +119,11 @@ def event_findings() -> Column:
 def _measure_reason(name: str, kind: str) -> Column:
     v, blank, plain = F.col(f"_m_{name}"), F.col(f"_n_{name}"), F.col(f"_p_{name}")
     bad_text = ~blank & (~plain | ~_finite(v))
-    reason = F.when(bad_text, F.lit("measure_text"))
     if kind == "int":
-        reason = reason.when(plain & ~C.in_int_range(v), F.lit("int_range"))
-    return reason
+        # A number too large for a double is out of range as well.
+        too_large = ~blank & plain & ~C.in_int_range(v)
+        return F.when(too_large, F.lit("int_range")).when(bad_text, F.lit("measure_text"))
+    return F.when(bad_text, F.lit("measure_text"))
 
 
 def measure_findings(measures: dict[str, str]) -> Column:

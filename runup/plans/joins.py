@@ -24,11 +24,15 @@ def tsunami_events(
     model: Model,
     event_cols: Sequence[str] = (),
     tsunami_cols: Sequence[str] = (),
+    how: str = "inner",
 ) -> DataFrame:
-    """Tsunami rows joined to their event, with only the requested columns."""
+    """Tsunami rows joined to their event, with only the requested columns.
+
+    With ``how="left"`` rows without an event stay, and its columns are null.
+    """
     t = _pick(model.tsunami, ["event_id", *tsunami_cols], {})
     e = _pick(model.event, ["id", *event_cols], {"id": "_event_pk"})
-    return t.join(e, t["event_id"] == e["_event_pk"], "inner").drop("_event_pk")
+    return t.join(e, t["event_id"] == e["_event_pk"], how).drop("_event_pk")
 
 
 def damage_chain(

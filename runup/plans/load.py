@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runup.operators.lineage import broadcast_if_small, materialize, scratch_folder
+from runup.operators.lineage import materialize, scratch_folder
 from runup.operators.prefix import running_before
 from runup.plans.cleanse import clean_rows
 from runup.schema import DAMAGE_SCHEMA, EVENT_SCHEMA, PREAMBLE_RECORDS, TSUNAMI_SCHEMA
@@ -119,10 +119,11 @@ def load_catalogue(
     """
     # Parsed and cleaned once, kept for planning and staging; a lost partition
     # is recomputed from its deterministic lineage.
+    # Files already loaded are left out before anything is parsed.
+    lines = lines.join(store.loads().select("file_name"), "file_name", "left_anti")
     rows = clean_rows(scan_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        done = store.loads().select("file_name")
-        pending = file_plan(lines, rows).join(done, "file_name", "left_anti")
+        pending = file_plan(lines, rows)
         base = store.max_ids()
         plan = materialize(number_files(pending, base["event"], batch_rows), "load-plan")
         batches = [r[0] for r in plan.select("batch_no").distinct().orderBy("batch_no").collect()]
@@ -137,8 +138,7 @@ def load_catalogue(
 
 def _stage(rows: DataFrame, plan: DataFrame, staging: str) -> dict[str, T.StructType]:
     """Write cleaned rows and rejects of the pending files, partitioned by batch."""
-    # One row per file: broadcast when its size is proven small.
-    files = broadcast_if_small(plan.select("file_name", "status", "offset", "batch_no"))
+    files = plan.select("file_name", "status", "offset", "batch_no")
     joined = rows.join(files, "file_name")
     loaded = (
         joined.where(F.col("status") == "loaded")

@@ -92,7 +92,7 @@ IMPUTE_FEATURES = [
 
 
 def height_features(model: Model) -> DataFrame:
-    """Tsunami rows with their event's measures, one row per tsunami row."""
+    """Tsunami rows with their event's measures, where they have one."""
     return tsunami_events(
         model,
         event_cols=["latitude", "longitude", "year"],
@@ -105,6 +105,7 @@ def height_features(model: Model) -> DataFrame:
             "deposits_num",
             "max_weater_height",
         ],
+        how="left",
     ).withColumnRenamed("id", "tsunami_id")
 
 

@@ -6,20 +6,22 @@ fields are separated by commas, a field may be wrapped in double quotes, a
 doubled quote inside a quoted field stands for one quote, and a quoted field
 may hold line breaks.  Blank lines outside quotes are ignored.
 
-Whether a line starts a record depends only on the quote parity of all earlier
-lines of its file: a line that starts outside quotes begins a record, a line
-that starts inside quotes continues the previous one.  The scanner computes
-that parity and the record numbers as a two-level prefix sum, so no file is
-ever handled by a single task:
+A quote opens a field only where the field starts; anywhere else in an unquoted field it is
+plain text.  A quoted field that is never closed runs to the end of its file.
+
+Whether a line starts a record depends on all earlier lines of its file: a line that starts
+outside quotes begins a record, a line that starts inside quotes continues the previous one.
+For each line alone, though, one can tell how it ends for either start.  The scanner chains
+these answers in two levels, so no file is ever handled by a single task:
 
 1. Lines are cut into blocks of ``block_lines`` consecutive line numbers.  A
    window over each (file, block) - a bounded group, hash-partitioned across
-   the cluster - gives every line its quote parity and record-start counts
-   relative to the start of its block, for both possible starting parities.
+   the cluster - tells for every line whether it starts inside quotes, and how many
+   records have started, for both possible starts of the block.
 2. One summary row per (file, block) is enough to chain the blocks of a file:
-   a window over this small table yields each block's starting parity and the
-   number of records before it.
-3. Joining the summaries back gives every line its exact parity and record
+   a window over this small table yields each block's start and
+   the number of records before it.
+3. Joining the summaries back gives every line its exact start and record
    number.  Lines of single-line records become records directly; only the
    rare lines of multi-line records are grouped (by file and record) and
    joined with line breaks.
@@ -39,12 +41,39 @@ BLOCK_LINES = 1 << 20
 # One field after its leading comma: a quoted field (doubled quotes inside,
 # any text after the closing quote kept literally) or an unquoted field.
 # Possessive quantifiers keep the JVM regex engine from recursing on long text.
-_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
-_QUOTED_HEAD = r'^"((?:[^"]++|"")*+)"'
+_FIELD = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
+_QUOTED_HEAD = r'^"((?:[^"]++|"")*+)"?'
+# Complete fields, then a quoted field that the line doesn't close.
+_ENDS_QUOTED = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),)*+"(?:[^"]++|"")*+\z'
+
+
+def _ends_quoted(line: Column) -> Column:
+    """1 if a line that starts outside quotes ends inside them, else 0."""
+    return (F.contains(line, F.lit('"')) & line.rlike(_ENDS_QUOTED)).cast("int")
+
 
+def _with_starts(df: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Chains rows within ``group``: adds ``from_0`` and ``from_1``, the state before each row.
 
-def _quote_parity(line: Column) -> Column:
-    return ((F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2).cast("int")
+    ``end_0`` and ``end_1`` are a row's end states for either start; 1 is inside quotes.  ``from_0``
+    holds if the group starts outside quotes, ``from_1`` if inside.  A row either has the same
+    end for both starts, keeps the state, or flips it; so the state is that of the last row
+    with one end, flipped as often as rows since then flip it.
+    """
+    here = Window.partitionBy(*group).orderBy(order)
+    upto = here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = here.rowsBetween(Window.unboundedPreceding, -1)
+    flips = (F.col("end_0") > F.col("end_1")).cast("int")
+    same = F.when(F.col("end_0") == F.col("end_1"), (F.col("end_0") + F.col("_flips")) % 2)
+    chained = (
+        df.withColumn("_flips", F.sum(flips).over(upto))
+        .withColumn("_last", F.last(same, ignorenulls=True).over(before))
+        .withColumn("_flips", F.col("_flips") - flips)
+    )
+    for start in (0, 1):
+        state = (F.coalesce("_last", F.lit(start)) + F.col("_flips")) % 2
+        chained = chained.withColumn(f"from_{start}", state.cast("int"))
+    return chained.drop("_flips", "_last")
 
 
 def _unquote(field: Column) -> Column:
@@ -75,54 +104,58 @@ def number_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         "line_no",
         "line",
         ((F.col("line_no") - 1) / F.lit(block_lines)).cast("long").alias("block"),
-        _quote_parity(F.col("line")).alias("q"),
+        _ends_quoted(F.col("line")).alias("end_0"),
+        # Inside quotes, the line reads as if a quote stood before it.
+        F.when(~F.contains("line", F.lit('"')), 1)
+        .otherwise(_ends_quoted(F.concat(F.lit('"'), "line")))
+        .alias("end_1"),
         (F.col("line") == "").alias("blank"),
     )
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = base.withColumn(
-        "par_local", ((F.sum("q").over(running) - F.col("q")) % 2).cast("int")
-    ).select(
-        "*",
-        F.sum(((F.col("par_local") == 0) & ~F.col("blank")).cast("int"))
-        .over(running)
-        .alias("starts_even"),
-        F.sum(((F.col("par_local") == 1) & ~F.col("blank")).cast("int"))
-        .over(running)
-        .alias("starts_odd"),
-    )
 
+    def started(start: int) -> Column:
+        starts = (F.col(f"from_{start}") == 0) & ~F.col("blank")
+        return F.sum(starts.cast("int")).over(running).alias(f"records_{start}")
+
+    def end(start: int) -> Column:
+        after = F.when(F.col(f"from_{start}") == 0, F.col("end_0")).otherwise(F.col("end_1"))
+        return F.max_by(after, "line_no").alias(f"end_{start}")
+
+    local = _with_starts(base, ["file_name", "block"], "line_no").select(
+        "*", started(0), started(1)
+    )
     blocks = local.groupBy("file_name", "block").agg(
-        (F.sum("q") % 2).cast("int").alias("b_par"),
-        F.max("starts_even").alias("b_even"),
-        F.max("starts_odd").alias("b_odd"),
+        end(0), end(1), F.max("records_0").alias("all_0"), F.max("records_1").alias("all_1")
     )
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    chained = blocks.withColumn(
-        "p0", F.coalesce(F.sum("b_par").over(before) % 2, F.lit(0)).cast("int")
-    ).withColumn(
-        "used", F.when(F.col("p0") == 0, F.col("b_even")).otherwise(F.col("b_odd"))
-    ).withColumn(
-        "rec_offset", F.coalesce(F.sum("used").over(before), F.lit(0)).cast("long")
-    ).select("file_name", "block", "p0", "rec_offset")
-
-    joined = local.join(chained, ["file_name", "block"], "inner")
-    par_before = (F.col("p0") + F.col("par_local")) % 2
+    chained = (
+        _with_starts(blocks, ["file_name"], "block")
+        .withColumn("used", F.when(F.col("from_0") == 0, F.col("all_0")).otherwise(F.col("all_1")))
+        .select(
+            "file_name",
+            "block",
+            F.col("from_0").alias("start"),
+            F.coalesce(F.sum("used").over(before), F.lit(0)).cast("long").alias("rec_offset"),
+        )
+    )
+
+    def by_start(name: str) -> Column:
+        return F.when(F.col("start") == 0, F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
+
     return (
-        joined.withColumn("par_before", par_before)
-        .where((F.col("par_before") == 1) | ~F.col("blank"))
+        local.join(chained, ["file_name", "block"], "inner")
+        .withColumn("quoted", by_start("from") == 1)
+        .where(F.col("quoted") | ~F.col("blank"))
         .select(
             "file_name",
             "line_no",
             "line",
-            (
-                F.col("rec_offset")
-                + F.when(F.col("p0") == 0, F.col("starts_even")).otherwise(F.col("starts_odd"))
-            ).alias("record_no"),
-            (F.col("par_before") == 0).alias("starts"),
-            (F.col("q") == 0).alias("closes"),
+            (F.col("rec_offset") + by_start("records")).alias("record_no"),
+            (~F.col("quoted")).alias("starts"),
+            (F.col("end_0") == 0).alias("closes"),
         )
     )
 

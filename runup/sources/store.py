@@ -72,10 +72,15 @@ BATCHES_SCHEMA = T.StructType(
 
 
 def new_batch_name(seq: int) -> str:
-    """A batch name that sorts in commit order and is never reused."""
+    """A batch name that is never reused; :func:`batch_order` sorts names in commit order."""
     return f"b{seq:06d}-{uuid.uuid4().hex[:8]}"
 
 
+def batch_order(name: str) -> tuple[int, str]:
+    """Sorts batch names by their number, however many digits it has."""
+    return int(name[1:].split("-")[0]), name
+
+
 class ModelStore:
     """Read and append the linked model tables of one model folder."""
 
@@ -105,7 +110,9 @@ class ModelStore:
         if not self._exists("_batches"):
             return []
         rows = self.spark.read.schema(BATCHES_SCHEMA).parquet(self.path("_batches")).collect()
-        marks = sorted((r[BATCH], bool(r["snapshot"])) for r in rows)
+        marks = sorted(
+            ((r[BATCH], bool(r["snapshot"])) for r in rows), key=lambda m: batch_order(m[0])
+        )
         names = [b for b, _ in marks]
         if tables:
             snaps = [i for i, (_, snap) in enumerate(marks) if snap]

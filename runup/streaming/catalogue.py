@@ -79,6 +79,12 @@ def _intake_rows(lines: DataFrame, latest_before: str | None) -> DataFrame:
     )
 
 
+# By default Spark forgets files whose modification time is a week older than the newest one
+# seen, and copying may keep old times.  Remembering every file costs the driver about a
+# hundred bytes for each.
+NEVER_TOO_OLD = "36500d"
+
+
 class IntakeLog:
     """Per-file intake records of a model folder (``_intake``), with commit markers."""
 
@@ -126,6 +132,7 @@ def run_catalogue_stream(
         spark.readStream.schema(LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", NEVER_TOO_OLD)
         .parquet(landing_dir)
     )
     intake = IntakeLog(store)

@@ -57,27 +57,35 @@ DAMAGE = {"total_deaths": "int", "total_missing": "int", "total_injuries": "int"
 PLAIN = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
-def lenient_float(s: str) -> float:
-    t = s.strip()
-    if any(not c.isascii() for c in t if c.isdigit()):
-        return 0.0
-    try:
-        return float(t)
-    except ValueError:
-        return 0.0
+# What date parts and coordinates may hold: a decimal number, or a name of a special value.
+SPACE = r"\s*"
+SPECIAL = r"[+-]?(inf|infinity|nan)"
+DIGITS = r"[0-9]+(_[0-9]+)*"
+DECIMAL = rf"[+-]?({DIGITS}(\.({DIGITS})?)?|\.{DIGITS})([eE][+-]?{DIGITS})?"
+NUMBER = re.compile(rf"{SPACE}(?P<number>{DECIMAL}|(?i:{SPECIAL})){SPACE}")
 
 
-def text(s: str) -> str:
-    return s.strip().lower() if s else ""
+def lenient_float(field: str) -> float:
+    """The field's number by the grammar above; anything else counts as 0."""
+    found = NUMBER.fullmatch(field)
+    return float(found["number"].replace("_", "")) if found else 0.0
+
+
+def cleaned(field: str) -> str:
+    """The characters between the first and the last that isn't white space, in lower case."""
+    solid = [i for i, c in enumerate(field) if not c.isspace()]
+    return field[solid[0] : solid[-1] + 1].lower() if solid else ""
 
 
 def measure(s: str, kind: str):
     """(value, reason) of one measure field."""
     if s == "" or s.lower() == "null":
         return None, None
-    if not PLAIN.fullmatch(s) or math.isinf(float(s)):
+    if not PLAIN.fullmatch(s):
         return None, "measure_text"
     v = float(s)
+    if math.isinf(v):
+        return None, "int_range" if kind == "int" else "measure_text"
     if kind == "int":
         if not (-2**31 - 1 < v < 2**31):
             return None, "int_range"
@@ -103,7 +111,7 @@ def event(rec: dict):
             bad.append((n, "non_finite"))
         out[n] = v
     for n in ["cause_code", "country", "location"]:
-        out[n] = text(rec[n])
+        out[n] = cleaned(rec[n])
         if len(out[n]) > 250:
             bad.append((n, "too_long"))
     return out, bad

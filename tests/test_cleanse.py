@@ -74,7 +74,7 @@ def test_project_location_and_tokens(case):
     wide = cleanse.wide_records(records)
     got = {(r.file_name, r.record_no): (r.country, r.location)
            for r in cleanse.project_location(wide).collect()}
-    assert got == {k: (brute.text(r["country"]), brute.text(r["location"])) for k, r in _wide(recs)}
+    assert got == {k: (brute.cleaned(r["country"]), brute.cleaned(r["location"])) for k, r in _wide(recs)}
     tokens = {(r.file_name, r.record_no, r.column): r.token
               for r in cleanse.nullable_tokens(wide).collect()}
     expected = {}
@@ -130,7 +130,7 @@ def test_column_rules_on_odd_values(spark):
         mi, why_i = brute.measure(r.v, "int")
         md, why_d = brute.measure(r.v, "double")
         assert r.mi == mi and r.md == md, r
-        assert r.t == brute.text(r.v), r
+        assert r.t == brute.cleaned(r.v), r
 
 
 def test_rejected_files(case):

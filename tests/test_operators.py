@@ -5,8 +5,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from runup.operators import graph
 from runup.operators.graph import connected_components
+from runup.operators.lineage import materialize
+from runup.operators.patterns import like_match
 from runup.operators.prefix import running_before
 
 
@@ -50,3 +54,19 @@ def test_connected_components_match_union_find(spark):
     v = spark.createDataFrame([(n,) for n in nodes], "node long")
     got = {r.node: r.label for r in connected_components(e, v).collect()}
     assert got == expected
+
+
+def test_a_chain_in_the_worst_order_takes_few_rounds(spark, monkeypatch):
+    # The smallest id stands at one end, the others follow in falling order.
+    chain = [1, *range(700, 1, -1)]
+    rounds = []
+    monkeypatch.setattr(graph, "materialize", lambda df, name: rounds.append(name) or materialize(df, name))
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    assert {r.label for r in connected_components(edges).collect()} == {1}
+    assert len(rounds) < 30
+
+
+@pytest.mark.parametrize("value,fits", [("axc", True), ("axc\n", False), ("abbc", False)])
+def test_a_pattern_covers_the_whole_value(spark, value, fits):
+    row = spark.createDataFrame([(value, "a_c")], "v string, p string")
+    assert row.select(like_match(F.col("v"), F.col("p"))).first()[0] is fits

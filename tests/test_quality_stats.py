@@ -87,6 +87,6 @@ def test_impute_no_worse_than_mean_on_held_out_rows(spark, data_root):
 def test_impute_covers_every_missing_height(spark, data_root):
     model = read_model(spark, os.path.join(data_root, "sf0.001"))
     out = stats.impute_missing_height(model)
-    missing = stats.height_features(model).where(F.col("max_weater_height").isNull())
+    missing = model.tsunami.where(F.col("max_weater_height").isNull())
     assert out.count() == missing.count()
     assert out.where(F.col("predicted_height").isNull()).count() == 0

@@ -1,42 +1,137 @@
-"""Reports over the stored model, checked against plain SQL on DuckDB."""
+"""Reports over the stored model, checked against plain Python over the rows."""
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import pytest
 
 from runup.plans import reports as R
 from runup.sources.tables import read_model
-from tests.sql_compare import assert_matches, duck
-
-CASES = [
-    (R.table_counts, R.TABLE_COUNTS_SQL, False),
-    (R.location_count, R.LOCATION_COUNT_SQL, False),
-    (R.country_year_counts, R.COUNTRY_YEAR_COUNTS_SQL, False),
-    (R.top_countries_per_year, R.TOP_COUNTRIES_PER_YEAR_SQL, False),
-    (R.top_years_per_country, R.TOP_YEARS_PER_COUNTRY_SQL, False),
-    (R.top_locations_per_country, R.TOP_LOCATIONS_PER_COUNTRY_SQL, False),
-    (R.deaths_top_years_per_country, R.DEATHS_TOP_YEARS_PER_COUNTRY_SQL, False),
-    (R.avg_damage, R.AVG_DAMAGE_SQL, True),
-    (R.avg_damage_by_year, R.AVG_DAMAGE_BY_YEAR_SQL, True),
-    (R.avg_height, R.AVG_HEIGHT_SQL, True),
-    (R.max_height_by_country, R.MAX_HEIGHT_BY_COUNTRY_SQL, True),
-    (R.events_by_cause, R.EVENTS_BY_CAUSE_SQL, True),
-    (R.deaths_by_country, R.DEATHS_BY_COUNTRY_SQL, True),
-    (R.deaths_by_year, R.DEATHS_BY_YEAR_SQL, True),
-    (R.houses_destroyed, R.HOUSES_DESTROYED_SQL, True),
-    (R.houses_damaged, R.HOUSES_DAMAGED_SQL, True),
-    (R.injuries_by_country, R.INJURIES_BY_COUNTRY_SQL, True),
-    (R.missing_by_country, R.MISSING_BY_COUNTRY_SQL, True),
-    (R.busiest_years, R.BUSIEST_YEARS_SQL, True),
-]
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("report,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, data_root, folder, report, sql, ordered):
-    tables = f"{data_root}/{folder}"
-    df = report(read_model(spark, tables))
-    assert_matches(df, duck(tables), sql, ordered=ordered)
+
+
+def nulls_last(key):
+    return key is None, key
+
+
+def ranked(totals: dict) -> list[tuple]:
+    """Items by value, largest first and unknown last; ties by key."""
+    return sorted(totals.items(), key=lambda i: (i[1] is None, -(i[1] or 0), nulls_last(i[0])))
+
+
+def total(values: list):
+    known = [v for v in values if v is not None]
+    return sum(known) if known else None
+
+
+def mean(values: list):
+    known = [v for v in values if v is not None]
+    return sum(known) / len(known) if known else None
+
+
+def five(items: list) -> tuple:
+    return tuple([*items, *[None] * 5][:5])
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def stored(request, spark, data_root):
+    """The model, its events, and waves and damages with the events they lead to."""
+    model = read_model(spark, f"{data_root}/{request.param}")
+    events, waves = defaultdict(list), defaultdict(list)
+    for e in model.event.collect():
+        events[e.id].append(e)
+    measured = [(t, e) for t in model.tsunami.collect() for e in events.get(t.event_id, [])]
+    for t, e in measured:
+        waves[t.id].append(e)
+    harmed = [(d, e) for d in model.damage.collect() for e in waves.get(d.tsunami_id, [])]
+    return model, [e for same in events.values() for e in same], measured, harmed
+
+
+def by(rows: list, key: str, value: str) -> dict[object, list]:
+    out = defaultdict(list)
+    for row, event in rows:
+        out[event[key]].append(row[value])
+    return out
+
+
+def rows_of(df) -> list[tuple]:
+    return [tuple(r) for r in df.collect()]
+
+
+def test_counts(stored):
+    model, events, _, _ = stored
+    sizes = {"Event": len(events), "Tsunami": model.tsunami.count(), "Damage": model.damage.count()}
+    assert dict(rows_of(R.table_counts(model))) == sizes
+    assert rows_of(R.location_count(model)) == [(model.location.count(),)]
+    causes = Counter(e.cause_code for e in events)
+    assert rows_of(R.events_by_cause(model)) == ranked(causes)
+    assert rows_of(R.busiest_years(model)) == ranked(Counter(e.year for e in events))[:5]
+
+
+@pytest.mark.parametrize(
+    "report,group,item",
+    [
+        (R.top_countries_per_year, "year", "country"),
+        (R.top_years_per_country, "country", "year"),
+        (R.top_locations_per_country, "country", "location"),
+    ],
+)
+def test_most_frequent_items(stored, report, group, item):
+    counts = defaultdict(Counter)
+    for e in stored[1]:
+        counts[e[group]][e[item]] += 1
+    expected = {g: five([k for k, _ in ranked(c)]) for g, c in counts.items()}
+    assert {r[0]: tuple(r[1:]) for r in rows_of(report(stored[0]))} == expected
+    if report is R.top_countries_per_year:
+        places = {(k, g): (n, i) for g, c in counts.items() for i, (k, n) in enumerate(ranked(c), 1)}
+        assert {r[:2]: r[2:] for r in rows_of(R.country_year_counts(stored[0]))} == places
+
+
+@pytest.mark.parametrize(
+    "report,group,measure",
+    [
+        (R.deaths_by_country, "country", "total_deaths"),
+        (R.deaths_by_year, "year", "total_deaths"),
+        (R.houses_destroyed, "country", "total_houses_destroyed"),
+        (R.houses_damaged, "country", "total_houses_damaged"),
+        (R.injuries_by_country, "country", "total_injuries"),
+        (R.missing_by_country, "country", "total_missing"),
+    ],
+)
+def test_largest_totals(stored, report, group, measure):
+    totals = {k: total(v) for k, v in by(stored[3], group, measure).items()}
+    assert rows_of(report(stored[0])) == ranked(totals)[:5]
+
+
+def test_deadliest_years(stored):
+    deaths = defaultdict(lambda: defaultdict(list))
+    for damage, event in stored[3]:
+        if damage.total_deaths is not None:
+            deaths[event.country][event.year].append(damage.total_deaths)
+    expected = {
+        c: five([y for y, _ in ranked({y: sum(v) for y, v in years.items()})])
+        for c, years in deaths.items()
+    }
+    got = rows_of(R.deaths_top_years_per_country(stored[0]))
+    assert {r[0]: tuple(r[1:]) for r in got} == expected
+
+
+@pytest.mark.parametrize("report,group", [(R.avg_damage, "country"), (R.avg_damage_by_year, "year")])
+def test_mean_damage(stored, report, group):
+    means = {k: mean(v) for k, v in by(stored[3], group, "total_damage").items()}
+    got = rows_of(report(stored[0]))
+    assert [k for k, _ in got] == sorted(means, key=nulls_last)
+    assert dict(got) == pytest.approx(means, nan_ok=True)
+
+
+def test_heights(stored):
+    heights = by(stored[2], "country", "max_weater_height")
+    got = rows_of(R.avg_height(stored[0]))
+    assert dict(got) == pytest.approx({k: mean(v) for k, v in heights.items()})
+    assert got == ranked(dict(got))
+    known = {k: [x for x in v if x is not None] for k, v in heights.items()}
+    highest = ranked({k: max(v, default=None) for k, v in known.items()})
+    assert rows_of(R.max_height_by_country(stored[0])) == [(k, v, len(known[k])) for k, v in highest]
 
 
 def test_numbered_reports_are_ten():

@@ -15,6 +15,8 @@ FIELD = st.one_of(
     st.text(alphabet="ab ,", max_size=4),
     st.text(alphabet='ab,"\n', max_size=5).map(lambda s: '"' + s.replace('"', '""') + '"'),
     st.sampled_from(["", " ", "x", "ñ", "1.5"]),
+    # Deliberately malformed: stray quotes and quoted fields that aren't closed.
+    st.text(alphabet='ab" ', max_size=5),
 )
 RECORD = st.lists(FIELD, min_size=1, max_size=5).map(",".join)
 FILE = st.lists(st.one_of(RECORD, st.just("")), min_size=0, max_size=8).map("\n".join)

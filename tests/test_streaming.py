@@ -121,3 +121,19 @@ def test_stream_intake_drops_late_files(spark, scratch, data_root):
     }
     got = {r.day: (r.files, r.data_records) for r in intake_by_day(store).collect()}
     assert got == expected
+
+
+def test_stream_loads_files_with_old_times(spark, scratch, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    lines = read_lines(spark, tables)
+    names = ordered_files(lines)[:3]
+    landing = os.path.join(scratch, "landing-old")
+    store = open_model(spark, tables, os.path.join(scratch, "model-old"))
+    land(spark, lines, landing, names[:1])
+    run_catalogue_stream(spark, landing, store)
+    land(spark, lines, landing, names[1:])
+    late = os.path.join(landing, "delivery-0001")
+    for part in os.listdir(late):
+        os.utime(os.path.join(late, part), (1_600_000_000,) * 2)
+    run_catalogue_stream(spark, landing, store)
+    assert {r.file_name for r in store.loads().collect()} == set(names)
