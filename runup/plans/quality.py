@@ -9,12 +9,12 @@ gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runup.schema import DAMAGE_SCHEMA, EVENT_SCHEMA, TSUNAMI_SCHEMA
-from runup.sources.tables import Model, read_model
+from runup.sources.tables import Model, read_model, read_table
 
 EVENT_ATTRS = [f.name for f in EVENT_SCHEMA.fields if f.name != "id"]
 TSUNAMI_ATTRS = [f.name for f in TSUNAMI_SCHEMA.fields if f.name not in ("id", "event_id")]
@@ -189,3 +189,36 @@ def duplicate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing-value profile of the three linked tables."""
     return null_profile(read_model(spark, tables_dir))
+
+
+def location_quality(stored: DataFrame, typed: DataFrame) -> DataFrame:
+    """Places that differ only by case, white space or wildcard characters.
+
+    ``stored`` is the dimension and ``typed`` the places waiting to be added.  Each place that
+    looks like another is a row, with the two texts that name its group, its lowest stored id
+    and the number of its rows in both tables.
+    """
+    both = stored.select("country", "location", "id").unionByName(
+        typed.select("country", "location", F.lit(None).cast("long").alias("id"))
+    )
+
+    def key(name: str) -> Column:
+        return F.regexp_replace(F.lower(name), r"[\p{IsWhite_Space}%_]", "").alias(f"{name}_key")
+
+    places = both.groupBy("country", "location").agg(
+        F.min("id").alias("location_id"), F.count("*").alias("uses")
+    )
+    keyed = places.select("country", "location", key("country"), key("location"), "location_id", "uses")
+    alike = (
+        keyed.groupBy(F.col("country_key").alias("c"), F.col("location_key").alias("l"))
+        .count()
+        .where("count > 1")
+    )
+    same = F.col("country_key").eqNullSafe(F.col("c")) & F.col("location_key").eqNullSafe(F.col("l"))
+    return keyed.join(alike, same, "left_semi")
+
+
+def location_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates for merging among the stored and the typed places of ``tables_dir``."""
+    typed = read_table(spark, tables_dir, "hazard_location_intake")
+    return location_quality(read_table(spark, tables_dir, "hazard_location"), typed)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from runup.plans import reports as R
+from runup.plans.quality import location_quality
 from runup.sources.tables import read_model
 
 
@@ -134,5 +135,52 @@ def test_heights(stored):
     assert rows_of(R.max_height_by_country(stored[0])) == [(k, v, len(known[k])) for k, v in highest]
 
 
+def test_decades(stored):
+    model, events, _, _ = stored
+
+    def group(e):
+        return (e.year // 10 * 10 if e.year else None), e.country
+
+    groups = defaultdict(set)
+    for e in events:
+        groups[e.id].add(group(e))
+    waves = defaultdict(set)
+    for t in model.tsunami.collect():
+        waves[t.id] |= {(t.event_id, g) for g in groups.get(t.event_id, ())}
+    deaths = defaultdict(list)
+    for d in model.damage.collect():
+        for _, g in waves.get(d.tsunami_id, ()):
+            deaths[g].append(d.total_deaths)
+    expected = {g: (n, total(deaths[g])) for g, n in Counter(map(group, events)).items()}
+    assert {r[:2]: r[2:] for r in rows_of(R.events_by_decade(model))} == expected
+
+
+def test_recurrence(stored):
+    years = defaultdict(set)
+    for e in stored[1]:
+        if e.country and e.location and e.year:
+            years[e.country, e.location].add(e.year)
+    expected = {}
+    for place, known in years.items():
+        known = sorted(known)
+        gaps = [b - a for a, b in zip(known, known[1:])]
+        if gaps:
+            start = known[gaps.index(max(gaps))]
+            expected[place] = (len(known), known[0], known[-1], mean(gaps), max(gaps), start)
+    assert {r[:2]: r[2:] for r in rows_of(R.wave_recurrence(stored[0]))} == expected
+
+
+def test_places_that_look_alike(spark):
+    # Made-up places.
+    stored = [(4, "chile", "lota"), (3, "chile", "lota"), (5, "peru", ""), (6, None, "x")]
+    typed = [(1, " CHILE", "lo_ta%"), (2, "chile", "lota"), (3, "peru", "a"), (4, "", "x")]
+    kind = "id long, country string, location string"
+    found = location_quality(spark.createDataFrame(stored, kind), spark.createDataFrame(typed, kind))
+    assert sorted(rows_of(found), key=str) == [
+        (" CHILE", "lo_ta%", "chile", "lota", None, 1),
+        ("chile", "lota", "chile", "lota", 3, 3),
+    ]
+
+
 def test_numbered_reports_are_ten():
     assert len(R.NUMBERED_REPORTS) == 10
