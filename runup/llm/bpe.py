@@ -13,8 +13,8 @@ is unique.  For every prefix this module therefore stores just its last token:
 
 The vocabulary (a ``tokenizers`` JSON file of a word-end BPE) is read on Spark's
 driver and broadcast; its size is that of the file.  Texts are encoded where they
-lie, without a shuffle.  Each Python worker remembers the ids of recent words, up
-to ``WORD_CACHE`` of them.
+lie, without a shuffle.  Each Python worker remembers the ids of recent words, and of
+recent words with their punctuation, up to ``WORD_CACHE`` of each.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -49,17 +50,15 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class _Chunks(dict):
-    """Ids by chunk, a run of characters that aren't white space; computed when first asked for."""
+class _Remembered(dict):
+    """Ids by piece of text, computed when first asked for."""
 
-    def __init__(self, bpe: WordBpe):
+    def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
-        self.bpe = bpe
+        self.compute = compute
 
-    def __missing__(self, chunk: str) -> bytes:
-        words = [chunk] if chunk.isalpha() else self.bpe.split.findall(chunk)
-        ids = [i for word in words for i in self.bpe.encode_word(word)]
-        self[chunk] = found = np.array(ids, np.int32).tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = found = self.compute(piece)
         return found
 
 
@@ -95,7 +94,8 @@ class WordBpe:
         self.automaton.make_automaton()
         self.edges: tuple[dict, dict] = ({}, {})
         self.fits: dict[tuple[int, int], bool] = {}
-        self.chunks = _Chunks(self)
+        self.words = _Remembered(lambda word: np.array(self.encode_word(word), np.int32).tobytes())
+        self.chunks = _Remembered(self._encode_chunk)
         self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
         self.between = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
@@ -157,6 +157,11 @@ class WordBpe:
             at -= length
         return ids[::-1]
 
+    def _encode_chunk(self, chunk: str) -> bytes:
+        """Ids of a run of characters that aren't white space."""
+        words = [chunk] if chunk.isalpha() else self.split.findall(chunk)
+        return b"".join(map(self.words.__getitem__, words))
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as 32-bit integers."""
         out = []
@@ -166,8 +171,9 @@ class WordBpe:
                 continue
             # Lower case letter by letter: a sigma has one form, wherever it stands.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            if len(self.chunks) > WORD_CACHE:
-                self.chunks.clear()
+            for known in (self.chunks, self.words):
+                if len(known) > WORD_CACHE:
+                    known.clear()
             apart = NOT_SPACE.findall(part) if SEPARATORS.search(part) else part.split()
             out += map(self.chunks.__getitem__, apart)
         return b"".join(out)
@@ -215,7 +221,8 @@ def decoder(spark: SparkSession, vocabulary: str):
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         bpe = _loaded(shared.value)
-        return pa.array((bpe.decode(i.as_py() or []) for i in ids), pa.string())
+        rows = (i.values.to_numpy().tolist() if i.is_valid else [] for i in ids)
+        return pa.array(map(bpe.decode, rows), pa.string())
 
     return decode
 
