@@ -103,7 +103,8 @@ def number_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         "file_name",
         "line_no",
         "line",
-        ((F.col("line_no") - 1) / F.lit(block_lines)).cast("long").alias("block"),
+        # Never null, so the join on it adds no filter to one of its two readers only.
+        F.coalesce(((F.col("line_no") - 1) / F.lit(block_lines)).cast("long"), F.lit(0)).alias("block"),
         _ends_quoted(F.col("line")).alias("end_0"),
         # Inside quotes, the line reads as if a quote stood before it.
         F.when(~F.contains("line", F.lit('"')), 1)
@@ -126,8 +127,15 @@ def number_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         "*", started(0), started(1)
     )
     blocks = local.groupBy("file_name", "block").agg(
-        end(0), end(1), F.max("records_0").alias("all_0"), F.max("records_1").alias("all_1")
+        end(0),
+        end(1),
+        F.max("records_0").alias("all_0"),
+        F.max("records_1").alias("all_1"),
+        F.count("line").alias("lines"),
     )
+    # Counting the lines keeps the same columns here as below, so that Spark reads and shuffles
+    # the lines once for both.
+    blocks = blocks.where(F.col("lines") >= 0)
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
