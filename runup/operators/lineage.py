@@ -23,6 +23,13 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "runup", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as that file system names it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(found)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to a new scratch table and return it read back."""
     spark = df.sparkSession

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runup.operators.lineage import materialize
 from runup.operators.prefix import running_before
 from runup.schema import PREAMBLE_RECORDS, RAW_WIDTH
 from runup.sources.delimited import number_lines, scan_records
@@ -100,6 +101,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line",
+        "landed_at",
         F.xxhash64("line_no", "line").cast("decimal(20,0)").alias("h1"),
         F.xxhash64(F.lit("runup"), "line", "line_no").cast("decimal(20,0)").alias("h2"),
     )
@@ -108,25 +110,26 @@ def resent_files(lines: DataFrame) -> DataFrame:
         F.sum(F.length("line")).alias("chars"),
         F.sum("h1").alias("s1"),
         F.sum("h2").alias("s2"),
+        F.min("landed_at").alias("landed_at"),
     )
-    times = file_times(lines)
-    files = prints.join(times, "file_name")
+    # Written once: one row per file, used on both sides of the search.
+    files = materialize(prints, "file-prints")
     key = ["n", "chars", "s1", "s2"]
     originals = files.groupBy(*key).agg(
         F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original"),
         F.count(F.lit(1)).alias("copies"),
     ).where(F.col("copies") > 1)
-    pairs = files.join(originals, key).where(F.col("file_name") != F.col("original")).select(
-        "file_name", "original", "n"
-    )
+    found = files.join(originals, key).where(F.col("file_name") != F.col("original"))
+    pairs = materialize(found.select("file_name", "original", "n"), "resent-pairs")
     copy_lines = per_line.select("file_name", "line_no", "line").join(
         pairs.select("file_name", "original"), "file_name"
     )
+    # Only lines of files that were sent again take part.
     orig_lines = per_line.select(
         F.col("file_name").alias("original"),
         "line_no",
         F.col("line").alias("orig_line"),
-    )
+    ).join(pairs.select("original"), "original", "left_semi")
     matched = (
         copy_lines.join(orig_lines, ["original", "line_no"])
         .where(F.col("line") == F.col("orig_line"))

@@ -23,23 +23,25 @@ The load runs in three phases:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runup.operators.lineage import materialize, scratch_folder
+from runup.operators.lineage import hadoop_path, materialize, scratch_folder
 from runup.operators.prefix import running_before
 from runup.plans.cleanse import clean_rows
 from runup.schema import DAMAGE_SCHEMA, EVENT_SCHEMA, PREAMBLE_RECORDS, TSUNAMI_SCHEMA
 from runup.sources.delimited import scan_records
-from runup.sources.store import ModelStore, new_batch_name
+from runup.sources.store import ModelStore
 from runup.sources.tables import read_lines
 
-# Records per load batch; a batch is the unit that commits atomically.
+# Fewest records per load batch; a batch is the unit that commits atomically.
 DEFAULT_BATCH_ROWS = 5_000_000
+# A larger load has larger batches, not more: each batch costs a fixed number of Spark jobs.
+MAX_BATCHES = 8
 
 RESULT_COLUMNS = ["file_name", "status", "records", "first_event_id", "last_event_id"]
 
@@ -61,8 +63,8 @@ def file_plan(lines: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def number_files(pending: DataFrame, base_event_id: int, batch_rows: int) -> DataFrame:
-    """Give each pending file its record offset, event id range and batch."""
+def number_files(pending: DataFrame, base_event_id: int) -> DataFrame:
+    """Give each pending file its record offset and event id range."""
     loads = F.when(F.col("status") == "loaded", F.col("records")).otherwise(F.lit(0))
     ordered = running_before(
         pending.withColumn("_adds", loads), ["landed_at", "file_name"], "_adds", "offset"
@@ -74,7 +76,6 @@ def number_files(pending: DataFrame, base_event_id: int, batch_rows: int) -> Dat
         "records",
         "status",
         "offset",
-        (F.col("offset") / F.lit(batch_rows)).cast("long").alias("batch_no"),
         F.when(has_rows, F.lit(base_event_id) + F.col("offset") + 1).alias("first_event_id"),
         F.when(has_rows, F.lit(base_event_id) + F.col("offset") + F.col("records")).alias(
             "last_event_id"
@@ -82,6 +83,13 @@ def number_files(pending: DataFrame, base_event_id: int, batch_rows: int) -> Dat
     )
 
 
+def assign_batches(plan: DataFrame, batch_rows: int) -> DataFrame:
+    """Add ``batch_no``: runs of files of at least ``batch_rows`` records, ``MAX_BATCHES`` at most."""
+    last = plan.agg(F.max("offset")).first()[0] or 0
+    size = max(batch_rows, last // MAX_BATCHES + 1)
+    return plan.withColumn("batch_no", F.floor(F.col("offset") / F.lit(size)).cast("long"))
+
+
 def _event_rows(staged: DataFrame, base: int) -> DataFrame:
     cols = [c.name for c in EVENT_SCHEMA.fields if c.name != "id"]
     return staged.select((F.lit(base) + F.col("ordinal")).alias("id"), *cols)
@@ -110,9 +118,12 @@ def load_catalogue(
     lines: DataFrame,
     batch_rows: int = DEFAULT_BATCH_ROWS,
     on_commit: Callable[[int], None] | None = None,
+    retry: Sequence[str] = (),
 ) -> DataFrame:
     """Load every delivered file not yet in the model; return the load log.
 
+    Files once rejected are skipped like loaded ones, except those named in ``retry``: use it
+    after correcting a file under its old name.
     ``on_commit`` is called with each batch number after the batch commits,
     for progress reporting.  Returns one row per file in the model's log:
     ``file_name, status, records, first_event_id, last_event_id``.
@@ -120,17 +131,23 @@ def load_catalogue(
     # Parsed and cleaned once, kept for planning and staging; a lost partition
     # is recomputed from its deterministic lineage.
     # Files already loaded are left out before anything is parsed.
-    lines = lines.join(store.loads().select("file_name"), "file_name", "left_anti")
+    again = (F.col("status") == "rejected") & F.col("file_name").isin(list(retry))
+    done = store.load_attempts().where(~again).select("file_name")
+    lines = lines.join(done, "file_name", "left_anti")
     rows = clean_rows(scan_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pending = file_plan(lines, rows)
         base = store.max_ids()
-        plan = materialize(number_files(pending, base["event"], batch_rows), "load-plan")
+        plan = materialize(number_files(pending, base["event"]), "load-plan")
+        plan = assign_batches(plan, batch_rows)
         batches = [r[0] for r in plan.select("batch_no").distinct().orderBy("batch_no").collect()]
         if batches:
             staging = store.path(f"_staging/{uuid.uuid4().hex[:12]}")
             schemas = _stage(rows, plan, staging)
             _write_batches(store, plan, staging, schemas, batches, base, on_commit)
+            # Made above and committed by now; a stopped load leaves its own behind.
+            fs, staged = hadoop_path(store.spark, staging)
+            fs.delete(staged, True)
     finally:
         rows.unpersist()
     return store.loads().select(*RESULT_COLUMNS)
@@ -158,11 +175,10 @@ def _stage(rows: DataFrame, plan: DataFrame, staging: str) -> dict[str, T.Struct
 
 def _write_batches(store, plan, staging, schemas, batches, base, on_commit) -> None:
     spark = store.spark
-    seq = len(store.committed(tables=False))
     staged_all = spark.read.schema(schemas["rows"]).parquet(f"{staging}/rows")
     rejects_all = spark.read.schema(schemas["rejects"]).parquet(f"{staging}/rejects")
-    for i, batch_no in enumerate(batches):
-        token = new_batch_name(seq + i + 1)
+    for batch_no in batches:
+        token = store.next_batch()
         staged = staged_all.where(F.col("batch_no") == batch_no)
         store.append("event", _event_rows(staged, base["event"]), token)
         store.append("tsunami", _tsunami_rows(staged, base["tsunami"], base["event"]), token)

@@ -12,11 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runup.operators.lineage import materialize
 from runup.operators.patterns import has_wildcard, like_join, like_match
 from runup.operators.prefix import running_before
 from runup.plans.load import open_model
 from runup.plans.quality import duplicate_events
-from runup.sources.store import ModelStore, new_batch_name
+from runup.sources.store import ModelStore
 from runup.sources.tables import Model, read_model
 
 
@@ -67,7 +68,7 @@ def location_upsert(store: ModelStore) -> DataFrame:
     result = spark.read.parquet(result_path)
     new_rows = result.where("is_new").select(F.col("location_id").alias("id"), "country", "location")
     if new_rows.limit(1).count():
-        batch = new_batch_name(len(store.committed(tables=False)))
+        batch = store.next_batch()
         store.append("location", new_rows, batch)
         store.commit(batch)
     return result
@@ -82,16 +83,17 @@ def location_like_lookup(model: Model) -> DataFrame:
 
     Pairs without wildcards are equi-joined on both columns; pairs with an
     exact country and a wildcard location are routed by
-    :func:`~runup.operators.patterns.like_join` within rows of their country;
-    pairs with a wildcard country are routed on the country pattern.  No pair
-    is compared with the whole dimension.
+    :func:`~runup.operators.patterns.like_join` within rows of their country.
+    With a wildcard country, an exact location is equi-joined, and a wildcard one is routed
+    by the location, which tells rows apart better than the country does.  The dimension
+    is first reduced to the lowest id of each (country, location).
     """
     pairs = event_pairs(model.event).select(
         F.col("country").alias("p_country"), F.col("location").alias("p_location")
     )
-    dim = model.location.select(
-        F.col("id").alias("d_id"), F.col("country").alias("d_country"), F.col("location").alias("d_location")
-    )
+    dim = model.location.groupBy(
+        F.col("country").alias("d_country"), F.col("location").alias("d_location")
+    ).agg(F.min("id").alias("d_id"))
     pc, pl = F.col("p_country"), F.col("p_location")
 
     both_exact = pairs.where(~has_wildcard(pc) & ~has_wildcard(pl))
@@ -103,8 +105,8 @@ def location_like_lookup(model: Model) -> DataFrame:
     loc_wild = pairs.where(~has_wildcard(pc) & has_wildcard(pl))
     hits_loc = like_join(loc_wild, "p_location", dim, "d_location", keys=[("p_country", "d_country")])
     country_wild = pairs.where(has_wildcard(pc))
-    hits_country = like_join(country_wild, "p_country", dim, "d_country").where(
-        like_match(F.col("d_location"), pl)
+    hits_country = like_join(country_wild, "p_location", dim, "d_location").where(
+        like_match(F.col("d_country"), pc)
     )
     hits = (
         hits_exact.unionByName(hits_loc)
@@ -122,12 +124,17 @@ def location_like_lookup(model: Model) -> DataFrame:
 
 
 def dedupe_plan(model: Model) -> dict[str, DataFrame]:
-    """Model tables without event copies and the rows hanging from removed copies."""
-    copies = duplicate_events(model).where(F.col("id") != F.col("first_id")).select("id")
+    """Model tables without event copies and the rows hanging from removed copies.
+
+    The ids to remove are written once, so no table repeats the search for copies.
+    """
+    found = duplicate_events(model).where(F.col("id") != F.col("first_id")).select("id")
+    copies = materialize(found, "event-copies")
     events = model.event.join(copies, "id", "left_anti")
-    removed_t = model.tsunami.join(
+    hanging = model.tsunami.join(
         copies.withColumnRenamed("id", "event_id"), "event_id", "left_semi"
     ).select("id")
+    removed_t = materialize(hanging, "tsunamis-of-copies")
     tsunami = model.tsunami.join(removed_t, "id", "left_anti")
     damage = model.damage.join(
         removed_t.withColumnRenamed("id", "tsunami_id"), "tsunami_id", "left_anti"

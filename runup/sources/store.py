@@ -14,8 +14,8 @@ its marker to ``_batches``.  Readers only see committed batches, so a load that
 stops part-way leaves nothing visible: its partitions are ignored and the next
 run writes the same rows again under a new batch name.  A job that removes rows
 commits a *snapshot* batch holding the new contents of every table; table
-readers start at the latest snapshot.  Nothing is ever deleted or rewritten in
-place.
+readers start at the latest snapshot.  A *reset* batch empties the model: readers of tables
+and logs alike start after it.  No committed row is ever deleted or rewritten in place.
 
 The folder must live on storage every executor can reach (the cluster's
 shared file system or object store).
@@ -26,10 +26,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runup.operators.lineage import hadoop_path
 from runup.schema import MODEL_SCHEMAS
 from runup.sources.tables import STORED_NAMES, Model, conform_model_table, read_table
 
@@ -67,6 +68,7 @@ BATCHES_SCHEMA = T.StructType(
         T.StructField(BATCH, T.StringType()),
         T.StructField("snapshot", T.BooleanType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("reset", T.BooleanType()),
     ]
 )
 
@@ -81,6 +83,10 @@ def batch_order(name: str) -> tuple[int, str]:
     return int(name[1:].split("-")[0]), name
 
 
+def batch_number(batch: Column) -> Column:
+    return F.regexp_extract(batch, r"^b(\d+)", 1).cast("long")
+
+
 class ModelStore:
     """Read and append the linked model tables of one model folder."""
 
@@ -93,9 +99,7 @@ class ModelStore:
         return os.path.join(self.root, name)
 
     def _exists(self, name: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        fs, hpath = hadoop_path(self.spark, self.path(name))
         return fs.exists(hpath)
 
     # -- commit log ---------------------------------------------------------
@@ -105,25 +109,31 @@ class ModelStore:
 
         For the model tables (``tables=True``) reading starts at the latest
         snapshot batch, which holds a complete copy of every table; the load
-        log and rejects keep every batch.
+        log and rejects keep every batch since the latest reset.
         """
+        marks = self._marks()
+        starts = [i for i, m in enumerate(marks) if m["reset"] or (tables and m["snapshot"])]
+        return [m[BATCH] for m in marks[starts[-1] if starts else 0:]]
+
+    def _marks(self) -> list[Row]:
         if not self._exists("_batches"):
             return []
         rows = self.spark.read.schema(BATCHES_SCHEMA).parquet(self.path("_batches")).collect()
-        marks = sorted(
-            ((r[BATCH], bool(r["snapshot"])) for r in rows), key=lambda m: batch_order(m[0])
-        )
-        names = [b for b, _ in marks]
-        if tables:
-            snaps = [i for i, (_, snap) in enumerate(marks) if snap]
-            if snaps:
-                names = names[snaps[-1]:]
-        return names
-
-    def commit(self, batch: str, snapshot: bool = False) -> None:
+        return sorted(rows, key=lambda m: batch_order(m[BATCH]))
+
+    def next_batch(self) -> str:
+        """A new name that sorts after every committed batch."""
+        marks = self._marks()
+        return new_batch_name(batch_order(marks[-1][BATCH])[0] + 1 if marks else 0)
+
+    def commit(self, batch: str, snapshot: bool = False, reset: bool = False) -> None:
         """Make a batch visible; a snapshot batch replaces all earlier table rows."""
-        marker = self.spark.createDataFrame([(batch, snapshot)], "load_batch string, snapshot boolean")
-        marker = marker.select(BATCH, "snapshot", F.current_timestamp().alias("committed_at"))
+        marker = self.spark.range(1).select(
+            F.lit(batch).alias(BATCH),
+            F.lit(snapshot).alias("snapshot"),
+            F.current_timestamp().alias("committed_at"),
+            F.lit(reset).alias("reset"),
+        )
         marker.coalesce(1).write.mode("append").parquet(self.path("_batches"))
 
     # -- tables -------------------------------------------------------------
@@ -163,13 +173,20 @@ class ModelStore:
         batches = self.committed()
         return Model(**{n: self.table(n, batches) for n in MODEL_SCHEMAS})
 
-    def loads(self, batches: list[str] | None = None) -> DataFrame:
-        batches = self.committed(tables=False) if batches is None else batches
-        return self._read_partitioned("_loads", LOADS_SCHEMA, batches)
+    def load_attempts(self) -> DataFrame:
+        """One row per delivered file and attempt to load it."""
+        return self._read_partitioned("_loads", LOADS_SCHEMA, self.committed(tables=False))
+
+    def loads(self) -> DataFrame:
+        """The latest attempt of every delivered file."""
+        attempts = self.load_attempts()
+        latest = F.max_by(F.struct(*attempts.columns), batch_number(F.col(BATCH))).alias("latest")
+        return attempts.groupBy("file_name").agg(latest).select("latest.*")
 
-    def rejects(self, batches: list[str] | None = None) -> DataFrame:
-        batches = self.committed(tables=False) if batches is None else batches
-        return self._read_partitioned("_rejects", REJECTS_SCHEMA, batches).drop(BATCH)
+    def rejects(self) -> DataFrame:
+        """Failed checks of the files whose latest attempt was rejected."""
+        rows = self._read_partitioned("_rejects", REJECTS_SCHEMA, self.committed(tables=False))
+        return rows.join(self.loads(), ["file_name", BATCH], "left_semi").drop(BATCH)
 
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
         """Committed rows of a log kept beside the tables (every batch counts)."""
@@ -216,6 +233,13 @@ class ModelStore:
             base.coalesce(1).write.mode("append").parquet(self.path("_base"))
         self.commit(batch, snapshot=True)
 
+    def reset(self) -> None:
+        """Empty the model: no table rows, no load log; ids start at 1 again.
+
+        Files loaded before can be loaded again.  Earlier batches stay on disk, unread.
+        """
+        self.commit(self.next_batch(), snapshot=True, reset=True)
+
     def replace(self, tables: dict[str, DataFrame]) -> str:
         """Commit new contents for every model table as one snapshot batch.
 
@@ -223,7 +247,7 @@ class ModelStore:
         disk but are no longer read.
         """
         batches = self.committed()
-        batch = new_batch_name(len(self.committed(tables=False)))
+        batch = self.next_batch()
         for name in MODEL_SCHEMAS:
             rows = tables.get(name)
             if rows is None:

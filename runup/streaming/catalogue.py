@@ -34,7 +34,8 @@ from runup.plans.intake import LATE_AFTER_MICROS
 from runup.plans.load import load_catalogue
 from runup.schema import LINES_SCHEMA, PREAMBLE_RECORDS
 from runup.sources.delimited import number_lines
-from runup.sources.store import ModelStore, new_batch_name
+from runup.sources.store import ModelStore
+from runup.sources.text_files import TEXT_OPTIONS, number_text_rows, text_rows
 
 INTAKE_SCHEMA = T.StructType(
     [
@@ -91,9 +92,6 @@ class IntakeLog:
     def __init__(self, store: ModelStore):
         self.store = store
 
-    def _batches(self) -> list[str]:
-        return self.store.committed(tables=False)
-
     def rows(self) -> DataFrame:
         return self.store.read_log("_intake", INTAKE_SCHEMA)
 
@@ -106,7 +104,7 @@ class IntakeLog:
         rows = materialize(_intake_rows(fresh, latest_before), "intake")
         if not rows.limit(1).count():
             return
-        batch = new_batch_name(len(self._batches()))
+        batch = self.store.next_batch()
         self.store.append("_intake", rows, batch)
         self.store.commit(batch)
 
@@ -117,6 +115,7 @@ def run_catalogue_stream(
     store: ModelStore,
     checkpoint_dir: str | None = None,
     files_per_trigger: int = FILES_PER_TRIGGER,
+    text_files: bool = False,
     on_batch: Callable[[int], None] | None = None,
 ) -> None:
     """Process every delivery in ``landing_dir`` that has not been processed yet.
@@ -126,19 +125,24 @@ def run_catalogue_stream(
     stream checkpoint (by default inside the model folder) makes each run
     continue where the previous one ended.  ``on_batch`` is called with each
     micro-batch id after it is stored.
+
+    With ``text_files``, the folder holds the delivered text files themselves, each moved
+    there when complete, instead of Parquet files of their lines.
     """
     checkpoint_dir = checkpoint_dir or store.path("_stream_checkpoint")
-    source = (
-        spark.readStream.schema(LINES_SCHEMA)
+    reader = (
+        spark.readStream.options(**TEXT_OPTIONS)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
         .option("maxFileAge", NEVER_TOO_OLD)
-        .parquet(landing_dir)
     )
+    if text_files:
+        source = text_rows(reader.text(landing_dir), landing_dir)
+    else:
+        source = reader.schema(LINES_SCHEMA).parquet(landing_dir)
     intake = IntakeLog(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(*[f.name for f in LINES_SCHEMA.fields])
+        lines = number_text_rows(batch) if text_files else batch.select(LINES_SCHEMA.names)
         intake.record(lines)
         load_catalogue(store, lines)
         if on_batch is not None:
