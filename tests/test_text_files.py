@@ -13,6 +13,7 @@ from runup.plans.load import load_catalogue
 from runup.schema import RAW_WIDTH
 from runup.sources.store import ModelStore
 from runup.sources.text_files import read_text_files
+from runup.streaming.catalogue import run_catalogue_stream
 
 
 @pytest.fixture
@@ -79,3 +80,14 @@ def test_corrected_file_loads_on_request_and_a_reset_model_is_empty(spark, scrat
     assert store.loads().count() == 0
     assert load() == {"good.csv": "loaded", "bad.csv": "loaded"}
     assert sorted(r.id for r in store.table("damage").collect()) == [1, 2, 3]
+
+
+def test_stream_of_text_files(spark, scratch):
+    folder = os.path.join(scratch, "deliveries-streamed")
+    store = ModelStore(spark, os.path.join(scratch, "model-streamed"))
+    store.initialise()
+    for name, years in {"first.csv": ("1990", "1991"), "second.csv": ("1992",)}.items():
+        _write(folder, name, _delivery(*years))
+        run_catalogue_stream(spark, folder, store, text_files=True)
+    assert {r.file_name: r.records for r in store.loads().collect()} == {"first.csv": 2, "second.csv": 1}
+    assert {r.id: r.year for r in store.table("event").collect()} == {1: 1990, 2: 1991, 3: 1992}
