@@ -69,6 +69,20 @@ def test_near_duplicates(docs, texts):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    """Made-up texts that share three quarters of their words; each has one near copy."""
+    pick = random.Random(6)
+    template = [f"t{k}" for k in range(75)]
+    rows = []
+    for i in range(2000):
+        own = [f"w{pick.randrange(10**6)}" for _ in range(25)]
+        copy = [f"c{pick.randrange(10**6)}" if k % 5 == 2 else w for k, w in enumerate(own)]
+        rows += [(2 * i, " ".join(template + own)), (2 * i + 1, " ".join(template + copy))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = near_duplicates.near_duplicate_groups(frame, width=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_repeated_text(docs, texts):
     data = {i: (t or "").encode() for i, t in enumerate(texts)}
     seen = Counter(d[k : k + 400] for d in data.values() for k in range(len(d) - 399))
