@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents whose tokens may be looked at for training, and tokens trained on.
-SAMPLE_DOCUMENTS, SAMPLE_TOKENS = 20_000, 50_000
+#: Documents whose tokens are trained on.
+SAMPLE_DOCUMENTS = 20_000
 #: Probability from which on a label is taken over from other tokens.
 CERTAIN = 0.9
 #: Log-odds by which equal tokens are expected to have equal labels, before any example.
@@ -203,7 +203,8 @@ def fit_field(docs: DataFrame) -> np.ndarray:
             )
 
     seen = sample.mapInArrow(nodes, "label long, evidence array<double>")
-    rows = seen.orderBy(F.xxhash64("label", "evidence")).limit(SAMPLE_TOKENS).collect()
+    # Evidence is a few flags and small counts, so however many tokens there are, few of them differ.
+    rows = seen.groupBy("label", "evidence").count().orderBy("label", "evidence").collect()
     k = len(KINDS) + 1
     weights = np.zeros((SIGNALS + 2 * k, k))
     if rows:
@@ -211,10 +212,12 @@ def fit_field(docs: DataFrame) -> np.ndarray:
         weights[SIGNALS + k :] = AGREEMENT * np.eye(k)
         prior = weights.copy()
         x, y = np.array([r.evidence for r in rows]), np.eye(k)[[r.label for r in rows]]
+        share = np.array([[r["count"]] for r in rows], np.float64)
+        share /= share.sum()
         squares = np.full_like(weights, 1e-8)
         for _ in range(300):
             p = np.exp(x @ weights - (x @ weights).max(1, keepdims=True))
-            slope = x.T @ (y - p / p.sum(1, keepdims=True)) / len(x) - 1e-3 * (weights - prior)
+            slope = x.T @ (share * (y - p / p.sum(1, keepdims=True))) - 1e-3 * (weights - prior)
             squares += slope**2
             weights += 0.3 * slope / np.sqrt(squares)
     return weights

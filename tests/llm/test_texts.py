@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -74,6 +75,17 @@ def test_repeated_numbers_share_their_label(spark):
     assert [(r[0], r[1]) for r in rows[1:]] == [([], None), ([], "")]
 
 
+def test_training_uses_every_token(spark):
+    """Repeating all texts changes no share of any kind of token, so the weights stay the same."""
+    # Made-up addresses and numbers.
+    known = [
+        f"mail ann{i}@example.org from 10.0.0.{i} or +1 202 555 01{i:02} " + f"{i} {i}.5 x{i} 2024-{i} " * 15
+        for i in range(20)
+    ]
+    once, often = (personal_data.fit_field(documents(spark, known * n)) for n in (1, 50))
+    assert np.allclose(once, often, atol=1e-6)
+
+
 @pytest.mark.parametrize(
     "job,label,least",
     [(text_quality.quality_scores, "quality", 0.95), (toxicity.toxicity_scores, "toxic", 0.95)],
