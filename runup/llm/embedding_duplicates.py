@@ -1,13 +1,14 @@
 """Near-duplicate vectors by spherical k-means cells and blocked products.
 
 Equal vectors are put together first.  Spherical k-means on a bounded sample places cell
-centres; each vector joins the ``CELLS_EACH`` cells whose centres are nearest, so that two
-similar vectors on either side of a border still meet.  A cell is cut into blocks of at most
+centres, and each vector's home is the cell whose centre is nearest.  A vector also visits every
+cell of a lower number whose border is so close that a similar vector may live behind it, so each
+similar pair meets once, in the lower of its two homes.  A cell is cut into blocks of at most
 about ``BLOCK`` vectors, and each pair of blocks is one matrix product in double precision,
-however many vectors lie in the cell.  A pair that meets in several cells counts in the first.
+however many vectors lie in the cell.
 
-Vectors that share none of their cells aren't compared.  For a cosine of 0.95 that is rare; the
-tests measure it.
+No similar pair is missed.  The price is that vectors without clusters lie close to many borders
+and visit many cells.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from runup.operators.graph import connected_components
 from runup.operators.lineage import materialize
 
 SIMILAR = 0.95
-SAMPLE, CELLS_EACH, BLOCK = 20_000, 4, 1024
+SAMPLE, BLOCK = 20_000, 1024
 
 
 def usable(vector: Column) -> Column:
@@ -55,6 +56,27 @@ def spherical_k_means(sample: np.ndarray, cells: int, rounds: int = 10) -> np.nd
     return centres
 
 
+def apart(centres: np.ndarray, similar: float) -> np.ndarray:
+    """The centres without those similar to an earlier one: a dense group gets one cell, not many."""
+    kept: list[int] = []
+    for k, centre in enumerate(centres):
+        if not kept or (centres[kept] @ centre).max() < similar:
+            kept.append(k)
+    return centres[kept]
+
+
+def home_and_visits(unit: np.ndarray, centres: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's home cell, and for each cell whether the vector is compared there."""
+    near = unit @ centres.T
+    home = near.argmax(1)
+    gap = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
+    # The sine of the angle to the border between home and cell, against that of the widest similar angle.
+    ahead = (near.max(1)[:, None] - near) / gap[home]
+    close = ahead <= np.sqrt(1 - max(similar, 0.0) ** 2) + 1e-9
+    cell = np.arange(len(centres))
+    return home, (cell == home[:, None]) | (close & (cell < home[:, None]))
+
+
 def _compare(width: int, similar: float):
     """Links between the vectors of one pair of blocks: for each vector its number and a common label."""
 
@@ -65,16 +87,17 @@ def _compare(width: int, similar: float):
         table = table.sort_by("block")
         at, other, cell = (table[c][0].as_py() for c in ("left", "right", "cell"))
         node, copies, block = (table[c].to_numpy() for c in ("node", "copies", "block"))
-        cells = np.array(table["cells"].to_pylist())
+        home = table["home"].to_numpy()
         unit = _unit(table["vector"].combine_chunks(), width)
-        near = []
-        for start in range(0, len(unit), 256):
-            i, j = np.nonzero(unit[start : start + 256] @ unit.T >= similar)
-            i += start
-            fits = (i < j) & ((at == other) | (block[i] != block[j]))
-            i, j = i[fits], j[fits]
-            common = (cells[i][:, :, None] == cells[j][:, None, :]).any(2)
-            near.append(np.stack([i, j])[:, np.where(common, cells[i], 1 << 30).min(1) == cell])
+        near = [np.zeros((2, 0), np.int64)]
+        # Two visitors meet elsewhere, if at all.
+        living = np.flatnonzero(home == cell)
+        for start in range(0, len(living), 256):
+            part = living[start : start + 256]
+            i, j = np.nonzero(unit[part] @ unit.T >= similar)
+            i = part[i]
+            fits = ((home[j] != cell) | (i < j)) & ((at == other) | (block[i] != block[j]))
+            near.append(np.stack([i[fits], j[fits]]))
         i, j = np.concatenate(near, axis=1)
         count, label = np.zeros(len(unit), np.int64), node.copy()
         np.add.at(count, i, copies[j])
@@ -119,17 +142,17 @@ def similar_vectors(vectors: DataFrame, similar: float = SIMILAR) -> DataFrame:
     share = int(min(1.0, SAMPLE / count) * 1_000_000)
     drawn = distinct.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) <= share).select("vector")
     sample = _unit(drawn.toArrow()["vector"].combine_chunks(), width)
-    cells = max(1, min(int(count**0.5), len(sample) // 8))
-    centres = spark.sparkContext.broadcast(spherical_k_means(sample, cells))
+    cells = max(1, min(-(-count // BLOCK), len(sample) // 8))
+    centres = spark.sparkContext.broadcast(apart(spherical_k_means(sample, cells), similar))
 
-    @F.arrow_udf("array<int>")
-    def nearest(column: pa.Array) -> pa.Array:
-        each = min(CELLS_EACH, len(centres.value))
-        near = np.argpartition(-(_unit(column, width) @ centres.value.T), each - 1, axis=1)
-        return pa.array(list(near[:, :each].astype(np.int32)), pa.list_(pa.int32()))
+    @F.arrow_udf("struct<home: int, cells: array<int>>")
+    def place(column: pa.Array) -> pa.Array:
+        home, visits = home_and_visits(_unit(column, width), centres.value, similar)
+        cells = pa.array([np.flatnonzero(v).astype(np.int32) for v in visits], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([pa.array(home, pa.int32()), cells], ["home", "cells"])
 
-    placed = materialize(distinct.withColumn("cells", nearest(F.col("vector"))), "vector-cells")
-    spread = placed.select("node", "copies", "vector", "cells", F.explode("cells").alias("cell"))
+    placed = materialize(distinct.withColumn("place", place(F.col("vector"))), "vector-cells")
+    spread = placed.select("node", "copies", "vector", "place.home", F.explode("place.cells").alias("cell"))
     sizes = spread.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node", F.lit("block")), F.col("blocks")).cast("int")
     blocks = (

@@ -136,6 +136,18 @@ def test_similar_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(rows), len(rows) + len(odd)))
 
 
+def test_similar_vectors_of_a_dense_group(spark):
+    """Made-up vectors, half of them around one direction, about as far apart as the limit."""
+    pick = np.random.default_rng(8)
+    group = pick.normal(size=16) + pick.normal(size=(3000, 16)) * 0.22
+    rows = np.concatenate([group, pick.normal(size=(3000, 16))])
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    got = {r.vec_id: r.n_links for r in embedding_duplicates.similar_vectors(frame).collect()}
+    assert [got[i] for i in range(len(rows))] == links.tolist()
+
+
 def test_url_rules(spark):
     rules = [("allow", "org", "/"), ("block", "b.org", "/x"), ("listed", "bad.net", "")]
     urls = {
