@@ -3,9 +3,10 @@
 Equal vectors are put together first.  Spherical k-means on a bounded sample places cell
 centres, and each vector's home is the cell whose centre is nearest.  A vector also visits every
 cell of a lower number whose border is so close that a similar vector may live behind it, so each
-similar pair meets once, in the lower of its two homes.  A cell is cut into blocks of at most
-about ``BLOCK`` vectors, and each pair of blocks is one matrix product in double precision,
-however many vectors lie in the cell.
+similar pair meets once, in the lower of its two homes.  The residents of a cell are cut into blocks of about
+``BLOCK`` vectors and its visitors into larger ones.  Each block of residents is compared with every other
+one and with the visitors, as matrix products in double precision, however many vectors lie in the
+cell.  Visitors aren't compared with each other, so each is copied once for a block of residents only.
 
 No similar pair is missed.  The price is that vectors without clusters lie close to many borders
 and visit many cells.
@@ -24,7 +25,9 @@ from runup.operators.graph import connected_components
 from runup.operators.lineage import materialize
 
 SIMILAR = 0.95
-SAMPLE, BLOCK = 20_000, 1024
+SAMPLE, BLOCK, VISITORS = 20_000, 4096, 32_768
+#: Rows of a block that are multiplied at once.
+ROWS = 256
 
 
 def usable(vector: Column) -> Column:
@@ -78,42 +81,66 @@ def home_and_visits(unit: np.ndarray, centres: np.ndarray, similar: float) -> tu
 
 
 def _compare(width: int, similar: float):
-    """Links between the vectors of one pair of blocks: for each vector its number and a common label."""
+    """Links between two blocks of a cell: their number for each vector, and edges that connect the same vectors."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)).combine_chunks()
         if not table.num_rows:
             return
-        table = table.sort_by("block")
-        at, other, cell = (table[c][0].as_py() for c in ("left", "right", "cell"))
+        left, right = (table[c][0].as_py() for c in ("left", "right"))
         node, copies, block = (table[c].to_numpy() for c in ("node", "copies", "block"))
-        home = table["home"].to_numpy()
         unit = _unit(table["vector"].combine_chunks(), width)
-        near = [np.zeros((2, 0), np.int64)]
-        # Two visitors meet elsewhere, if at all.
-        living = np.flatnonzero(home == cell)
-        for start in range(0, len(living), 256):
-            part = living[start : start + 256]
-            i, j = np.nonzero(unit[part] @ unit.T >= similar)
-            i = part[i]
-            fits = ((home[j] != cell) | (i < j)) & ((at == other) | (block[i] != block[j]))
-            near.append(np.stack([i[fits], j[fits]]))
-        i, j = np.concatenate(near, axis=1)
-        count, label = np.zeros(len(unit), np.int64), node.copy()
-        np.add.at(count, i, copies[j])
-        np.add.at(count, j, copies[i])
-        while True:
+        residents, others = np.flatnonzero(block == left), np.flatnonzero(block == right)
+        count, label, edges = np.zeros(len(unit), np.int64), node.copy(), [np.zeros((2, 0), np.int64)]
+        for start in range(0, len(residents), ROWS):
+            part = residents[start : start + ROWS]
+            i, j = np.nonzero(unit[part] @ unit[others].T >= similar)
+            i, j = part[i], others[j]
+            if left == right:
+                i, j = i[i < j], j[i < j]
+            np.add.at(count, i, copies[j])
+            np.add.at(count, j, copies[i])
             before = label.copy()
-            np.minimum.at(label, i, label[j])
-            np.minimum.at(label, j, label[i])
-            if (label == before).all():
-                break
-        kept = np.flatnonzero(count)
-        yield pa.record_batch([node[kept], label[kept], count[kept]], ["node", "label", "links"])
+            while (label[i] != label[j]).any():
+                np.minimum.at(label, i, label[j])
+                np.minimum.at(label, j, label[i])
+            moved = label != before
+            edges.append(np.unique(np.stack([before[moved], label[moved]]), axis=1))
+        source, target = np.concatenate(edges, axis=1)
+        met = np.flatnonzero(count)
+        columns = [source, node[met]], [target, node[met]], [np.zeros_like(source), count[met]]
+        yield pa.record_batch([np.concatenate(c) for c in columns], ["node", "label", "links"])
 
     return links
 
 
+def _blocks(spread: DataFrame) -> DataFrame:
+    """A row for each vector and pair of blocks (cell, left, right) that it is needed for.
+
+    Blocks of residents are numbered from 0 up and those of visitors from -1 down.
+    """
+    resident = F.col("home") == F.col("cell")
+
+    def blocks(rows: Column, size: int) -> Column:
+        return F.ceil(F.count(F.when(rows, 1)) / size).cast("int")
+
+    sizes = spread.groupBy("cell").agg(
+        blocks(resident, BLOCK).alias("living"), blocks(~resident, VISITORS).alias("visiting")
+    )
+    place = F.xxhash64("node", F.lit("block"))
+    block = F.when(resident, F.pmod(place, F.col("living"))).otherwise(-1 - F.pmod(place, F.col("visiting")))
+    inhabited = F.broadcast(sizes.where("living > 0"))
+    every = F.sequence(F.when(resident, -F.col("visiting")).otherwise(0), F.col("living") - 1)
+    met = spread.join(inhabited, "cell").withColumn("block", block.cast("int")).withColumn("with", F.explode(every))
+    # Residents come first; of two of their blocks, the lower one.
+    first, second = F.least("block", "with"), F.greatest("block", "with")
+    return met.select(
+        *("cell", "node", "copies", "vector", "block"),
+        F.when(first < 0, second).otherwise(first).alias("left"),
+        F.when(first < 0, first).otherwise(second).alias("right"),
+    )
+
+
 def similar_vectors(vectors: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """For every row of ``vectors`` (vec_id, embedding): ``vec_id, n_links, component_id, kept``.
 
@@ -153,23 +180,13 @@ def similar_vectors(vectors: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     placed = materialize(distinct.withColumn("place", place(F.col("vector"))), "vector-cells")
     spread = placed.select("node", "copies", "vector", "place.home", F.explode("place.cells").alias("cell"))
-    sizes = spread.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node", F.lit("block")), F.col("blocks")).cast("int")
-    blocks = (
-        spread.join(F.broadcast(sizes), "cell")
-        .withColumn("block", block)
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("left", F.least("block", "with"))
-        .withColumn("right", F.greatest("block", "with"))
-        .drop("blocks", "with")
-    )
     found = materialize(
-        blocks.groupBy("cell", "left", "right").applyInArrow(
+        _blocks(spread).groupBy("cell", "left", "right").applyInArrow(
             _compare(width, similar), "node long, label long, links long"
         ),
         "vector-links",
     )
-    labels = connected_components(found.select(F.col("node").alias("src"), F.col("label").alias("dst")))
+    labels = connected_components(found.where("node != label").selectExpr("node src", "label dst"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = (
         distinct.select("node", "first_id", "copies")

@@ -128,24 +128,36 @@ def test_similar_vectors(spark):
     rows = [[float(x) for x in v] for v in (*base, *near, near[0], near[0])]
     odd = [None, [], [0.0] * 32, [float("nan")] * 32, [None] * 32, [float("inf")] + [1.0] * 31]
     frame = spark.createDataFrame(list(enumerate(rows + odd)), "vec_id long, embedding array<double>")
-    unit = np.array(rows) / np.linalg.norm(rows, axis=1, keepdims=True)
-    links = (unit @ unit.T >= 0.95).sum(1) - 1
-    got = {r.vec_id: r for r in embedding_duplicates.similar_vectors(frame).collect()}
-    found = np.array([got[i].n_links for i in range(len(rows))])
-    assert (found <= links).all() and found.sum() >= 0.99 * links.sum()
-    assert all(got[i].n_links == 0 and got[i].kept for i in range(len(rows), len(rows) + len(odd)))
+    assert_links(frame, np.array(rows), odd=len(odd))
 
 
-def test_similar_vectors_of_a_dense_group(spark):
+def assert_links(frame, rows, odd=0):
+    """Compares link counts and components with all pairs of ``rows``; ``odd`` rows after them are alone."""
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    label, before = np.arange(len(rows)), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.array([label[row].min() for row in linked])
+    expected = {(i, n - 1, c, i == c) for i, (n, c) in enumerate(zip(linked.sum(1).tolist(), label.tolist()))}
+    expected |= {(i, 0, i, True) for i in range(len(rows), len(rows) + odd)}
+    assert set(map(tuple, embedding_duplicates.similar_vectors(frame).collect())) == expected
+
+
+@pytest.mark.parametrize("block, visitors", [(4096, 32_768), (200, 300)])
+def test_similar_vectors_of_a_dense_group(spark, monkeypatch, block, visitors):
     """Made-up vectors, half of them around one direction, about as far apart as the limit."""
+    monkeypatch.setattr(embedding_duplicates, "BLOCK", block)
+    monkeypatch.setattr(embedding_duplicates, "VISITORS", visitors)
     pick = np.random.default_rng(8)
     group = pick.normal(size=16) + pick.normal(size=(3000, 16)) * 0.22
     rows = np.concatenate([group, pick.normal(size=(3000, 16))])
-    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
-    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-    links = (unit @ unit.T >= 0.95).sum(1) - 1
-    got = {r.vec_id: r.n_links for r in embedding_duplicates.similar_vectors(frame).collect()}
-    assert [got[i] for i in range(len(rows))] == links.tolist()
+    assert_links(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>"), rows)
+
+
+def test_similar_vectors_of_an_empty_table(spark):
+    frame = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert embedding_duplicates.similar_vectors(frame).isEmpty()
 
 
 def test_url_rules(spark):
