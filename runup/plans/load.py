@@ -11,19 +11,19 @@ The load runs in three phases:
    distributed running sum over this file table gives each file the number of
    records loaded before it; a record's ordinal is that offset plus its
    position among the file's data records, and each table's new ids continue
-   from its own committed maximum.  Ids are thus a pure function of the
-   committed model and the input: a restart computes exactly the same ids.
+   from its own maximum.  Ids are thus a pure function of the
+   stored model and the input: a restart computes exactly the same ids.
 3. **Write.**  Cleaned rows are staged once, partitioned by batch (files are
    grouped into batches of about ``batch_rows`` records, never splitting a
    file).  Each batch then appends its event, tsunami and damage rows, its
-   rejects and its log rows, and commits.  A stop before the commit leaves the
-   batch invisible; the next run writes it again.
+   rejects and, last, its files to the log.  The rows of a batch that didn't get so far
+   don't count; the next run writes them again.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,7 @@ from runup.sources.delimited import scan_records
 from runup.sources.store import ModelStore
 from runup.sources.tables import read_lines
 
-# Fewest records per load batch; a batch is the unit that commits atomically.
+# Fewest records per load batch; a batch counts as a whole or not at all.
 DEFAULT_BATCH_ROWS = 5_000_000
 # A larger load has larger batches, not more: each batch costs a fixed number of Spark jobs.
 MAX_BATCHES = 8
@@ -90,12 +90,12 @@ def assign_batches(plan: DataFrame, batch_rows: int) -> DataFrame:
     return plan.withColumn("batch_no", F.floor(F.col("offset") / F.lit(size)).cast("long"))
 
 
-def _event_rows(staged: DataFrame, base: int) -> DataFrame:
+def event_rows(staged: DataFrame, base: int) -> DataFrame:
     cols = [c.name for c in EVENT_SCHEMA.fields if c.name != "id"]
     return staged.select((F.lit(base) + F.col("ordinal")).alias("id"), *cols)
 
 
-def _tsunami_rows(staged: DataFrame, base: int, event_base: int) -> DataFrame:
+def tsunami_rows(staged: DataFrame, base: int, event_base: int) -> DataFrame:
     cols = [c.name for c in TSUNAMI_SCHEMA.fields if c.name not in ("id", "event_id")]
     return staged.select(
         (F.lit(base) + F.col("ordinal")).alias("id"),
@@ -104,7 +104,7 @@ def _tsunami_rows(staged: DataFrame, base: int, event_base: int) -> DataFrame:
     )
 
 
-def _damage_rows(staged: DataFrame, base: int, tsunami_base: int) -> DataFrame:
+def damage_rows(staged: DataFrame, base: int, tsunami_base: int) -> DataFrame:
     cols = [c.name for c in DAMAGE_SCHEMA.fields if c.name not in ("id", "tsunami_id")]
     return staged.select(
         (F.lit(base) + F.col("ordinal")).alias("id"),
@@ -118,22 +118,24 @@ def load_catalogue(
     lines: DataFrame,
     batch_rows: int = DEFAULT_BATCH_ROWS,
     on_commit: Callable[[int], None] | None = None,
-    retry: Sequence[str] = (),
+    retry: bool = False,
 ) -> DataFrame:
     """Load every delivered file not yet in the model; return the load log.
 
-    Files once rejected are skipped like loaded ones, except those named in ``retry``: use it
-    after correcting a file under its old name.
-    ``on_commit`` is called with each batch number after the batch commits,
+    Files once rejected are skipped like loaded ones.  With ``retry``, only these are loaded: use it
+    with the lines of corrected files under their old names.
+    ``on_commit`` is called with each batch number after the batch is stored,
     for progress reporting.  Returns one row per file in the model's log:
     ``file_name, status, records, first_event_id, last_event_id``.
     """
     # Parsed and cleaned once, kept for planning and staging; a lost partition
     # is recomputed from its deterministic lineage.
-    # Files already loaded are left out before anything is parsed.
-    again = (F.col("status") == "rejected") & F.col("file_name").isin(list(retry))
-    done = store.load_attempts().where(~again).select("file_name")
-    lines = lines.join(done, "file_name", "left_anti")
+    # Files that aren't to be loaded are left out before anything is parsed.
+    if retry:
+        rejected = materialize(store.loads().where("status = 'rejected'").select("file_name"), "rejected-files")
+        lines = lines.join(rejected, "file_name", "left_semi")
+    else:
+        lines = lines.join(store.rows("loads").select("file_name"), "file_name", "left_anti")
     rows = clean_rows(scan_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pending = file_plan(lines, rows)
@@ -178,14 +180,14 @@ def _write_batches(store, plan, staging, schemas, batches, base, on_commit) -> N
     staged_all = spark.read.schema(schemas["rows"]).parquet(f"{staging}/rows")
     rejects_all = spark.read.schema(schemas["rejects"]).parquet(f"{staging}/rejects")
     for batch_no in batches:
-        token = store.next_batch()
+        token = uuid.uuid4().hex
         staged = staged_all.where(F.col("batch_no") == batch_no)
-        store.append("event", _event_rows(staged, base["event"]), token)
-        store.append("tsunami", _tsunami_rows(staged, base["tsunami"], base["event"]), token)
-        store.append("damage", _damage_rows(staged, base["damage"], base["tsunami"]), token)
-        store.append("_rejects", rejects_all.where(F.col("batch_no") == batch_no), token)
-        store.append("_loads", plan.where(F.col("batch_no") == batch_no), token)
-        store.commit(token)
+        store.append("event", event_rows(staged, base["event"]), token)
+        store.append("tsunami", tsunami_rows(staged, base["tsunami"], base["event"]), token)
+        store.append("damage", damage_rows(staged, base["damage"], base["tsunami"]), token)
+        store.append("rejects", rejects_all.where(F.col("batch_no") == batch_no), token)
+        files = plan.where(F.col("batch_no") == batch_no).withColumn("loaded_at", F.current_timestamp())
+        store.append("loads", files, token)
         if on_commit is not None:
             on_commit(batch_no)
 
@@ -195,13 +197,11 @@ def _write_batches(store, plan, staging, schemas, batches, base, on_commit) -> N
 
 
 def open_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> ModelStore:
-    """A model folder initialised from the stored tables of ``tables_dir``.
+    """A model that starts from the stored tables of ``tables_dir``.
 
     Without ``model_dir`` a new folder is made under the checkpoint folder.
     """
-    store = ModelStore(spark, model_dir or scratch_folder(spark, "model"))
-    store.initialise(tables_dir)
-    return store
+    return ModelStore(spark, model_dir or scratch_folder(spark, "model"), tables_dir)
 
 
 def load_catalogue_job(

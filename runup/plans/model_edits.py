@@ -1,24 +1,23 @@
 """Jobs that change the model: the location dimension and duplicate removal.
 
-Each job computes its result from the committed model, stages that result in
-the model folder, then commits its changes; it returns the staged result, so
-what it reports is exactly what it committed, and a rerun sees its own changes.
+Each job writes its result first, then changes the model by it, so what it reports is exactly what
+it stored, and a rerun sees its own changes.
 """
 
 from __future__ import annotations
 
-import uuid
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runup.operators.lineage import materialize
+from runup.operators.lineage import materialize, scratch_folder
 from runup.operators.patterns import has_wildcard, like_join, like_match
 from runup.operators.prefix import running_before
 from runup.plans.load import open_model
 from runup.plans.quality import duplicate_events
 from runup.sources.store import ModelStore
-from runup.sources.tables import Model, read_model
+from runup.sources.tables import STORED_NAMES, Model, read_model, table_path
 
 
 def event_pairs(event: DataFrame) -> DataFrame:
@@ -60,17 +59,11 @@ def plan_location_upsert(event: DataFrame, location: DataFrame, max_location_id:
 
 def location_upsert(store: ModelStore) -> DataFrame:
     """Give every event pair a location id, appending new pairs to the dimension."""
-    spark = store.spark
     model = store.model()
     plan = plan_location_upsert(model.event, model.location, store.max_ids()["location"])
-    result_path = store.path(f"_results/location_upsert-{uuid.uuid4().hex[:12]}")
-    plan.write.parquet(result_path)
-    result = spark.read.parquet(result_path)
+    result = materialize(plan, "location-ids")
     new_rows = result.where("is_new").select(F.col("location_id").alias("id"), "country", "location")
-    if new_rows.limit(1).count():
-        batch = store.next_batch()
-        store.append("location", new_rows, batch)
-        store.commit(batch)
+    store.append("location", new_rows, "upsert")
     return result
 
 
@@ -142,16 +135,21 @@ def dedupe_plan(model: Model) -> dict[str, DataFrame]:
     return {"event": events, "tsunami": tsunami, "damage": damage, "removed": copies}
 
 
-def dedupe_model(store: ModelStore) -> DataFrame:
-    """Remove stored event copies (keeping the lowest id) and their dependent rows.
+def dedupe_model(store: ModelStore) -> ModelStore:
+    """The model without stored event copies (the lowest id stays) and their dependent rows.
 
-    The surviving tables are committed as one snapshot; a second run finds no
-    copies and commits nothing.  Returns the surviving events.
+    The surviving rows are written to a new tables folder, from which the returned model starts.
+    If there are no copies, the model itself is returned.
     """
-    plan = dedupe_plan(store.model())
-    if plan["removed"].limit(1).count():
-        store.replace({k: v for k, v in plan.items() if k != "removed"})
-    return store.table("event")
+    model = store.model()
+    plan = dedupe_plan(model)
+    if plan["removed"].isEmpty():
+        return store
+    root = scratch_folder(store.spark, "deduped-model")
+    tables_dir = os.path.join(root, "start")
+    for name, stored in STORED_NAMES.items():
+        plan.get(name, model.table(name)).write.parquet(table_path(tables_dir, stored))
+    return ModelStore(store.spark, root, tables_dir)
 
 
 # --------------------------------------------------------------------------
@@ -174,4 +172,4 @@ def dedupe_model_job(
     spark: SparkSession, tables_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Surviving events after removing copies, in a model started from ``tables_dir``."""
-    return dedupe_model(open_model(spark, tables_dir, model_dir))
+    return dedupe_model(open_model(spark, tables_dir, model_dir)).table("event")

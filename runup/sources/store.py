@@ -1,257 +1,100 @@
-"""A model folder: the linked tables plus a log of which loads are committed.
+"""A model folder: plain Parquet tables that loads append to, and a table of the files loaded.
 
-Layout under the folder's root::
+The folder holds ``event``, ``tsunami``, ``damage`` and ``location``, the log of loaded files (``loads``) and the
+failed checks of rejected ones (``rejects``).  A load appends its rows to the linked tables under a batch
+name of its own, and its files to the log last.  Rows count if the log names their batch, so what a
+stopped load left behind doesn't, and the next run loads the same files again.
 
-    event/    tsunami/    damage/    location/    Parquet, partitioned by load_batch
-    _base/        the tables folder the model started from, read in place
-    _loads/       one row per delivered file handled by a committed batch
-    _rejects/     every failed check of a rejected file
-    _batches/     one row per committed batch: the commit marker
-    _staging/     cleaned rows of a load in progress
-
-Each load writes its rows under new ``load_batch`` partitions and then appends
-its marker to ``_batches``.  Readers only see committed batches, so a load that
-stops part-way leaves nothing visible: its partitions are ignored and the next
-run writes the same rows again under a new batch name.  A job that removes rows
-commits a *snapshot* batch holding the new contents of every table; table
-readers start at the latest snapshot.  A *reset* batch empties the model: readers of tables
-and logs alike start after it.  No committed row is ever deleted or rewritten in place.
-
-The folder must live on storage every executor can reach (the cluster's
-shared file system or object store).
+A model may start from a tables folder, whose rows are read in place before those appended here.  Nothing is
+ever deleted: a job that removes rows writes a new tables folder, and an emptied model is a new folder.
+The folder must live on storage that every executor can reach.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runup.operators.lineage import hadoop_path
 from runup.schema import MODEL_SCHEMAS
-from runup.sources.tables import STORED_NAMES, Model, conform_model_table, read_table
+from runup.sources.tables import Model, read_model
 
 LINKED = ("event", "tsunami", "damage")
 BATCH = "load_batch"
 
-LOADS_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("records", T.LongType()),
-        T.StructField("first_event_id", T.LongType()),
-        T.StructField("last_event_id", T.LongType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField(BATCH, T.StringType()),
-    ]
-)
-REJECTS_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("record_no", T.LongType()),
-        T.StructField("column", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField(BATCH, T.StringType()),
-    ]
-)
-BASE_SCHEMA = T.StructType(
-    [
-        T.StructField("tables_dir", T.StringType()),
-        T.StructField(BATCH, T.StringType()),
-    ]
-)
-BATCHES_SCHEMA = T.StructType(
-    [
-        T.StructField(BATCH, T.StringType()),
-        T.StructField("snapshot", T.BooleanType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("reset", T.BooleanType()),
-    ]
-)
-
-
-def new_batch_name(seq: int) -> str:
-    """A batch name that is never reused; :func:`batch_order` sorts names in commit order."""
-    return f"b{seq:06d}-{uuid.uuid4().hex[:8]}"
 
 
-def batch_order(name: str) -> tuple[int, str]:
-    """Sorts batch names by their number, however many digits it has."""
-    return int(name[1:].split("-")[0]), name
+def _schema(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
-def batch_number(batch: Column) -> Column:
-    return F.regexp_extract(batch, r"^b(\d+)", 1).cast("long")
+LOADS_SCHEMA = _schema(
+    file_name=T.StringType(),
+    status=T.StringType(),
+    records=T.LongType(),
+    first_event_id=T.LongType(),
+    last_event_id=T.LongType(),
+    landed_at=T.TimestampNTZType(),
+    loaded_at=T.TimestampType(),
+)
+REJECTS_SCHEMA = _schema(
+    file_name=T.StringType(), record_no=T.LongType(), column=T.StringType(), reason=T.StringType()
+)
+SCHEMAS = MODEL_SCHEMAS | {"loads": LOADS_SCHEMA, "rejects": REJECTS_SCHEMA}
 
 
 class ModelStore:
-    """Read and append the linked model tables of one model folder."""
+    """Reads and appends the tables of one model folder, which may start from a tables folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables_dir: str | None = None):
         self.spark = spark
         self.root = root
-        self.schemas = {"_loads": LOADS_SCHEMA, "_rejects": REJECTS_SCHEMA}
+        self.start = read_model(spark, tables_dir) if tables_dir is not None else None
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _exists(self, name: str) -> bool:
-        fs, hpath = hadoop_path(self.spark, self.path(name))
-        return fs.exists(hpath)
-
-    # -- commit log ---------------------------------------------------------
-
-    def committed(self, tables: bool = True) -> list[str]:
-        """Names of committed batches in commit order (one marker row per batch).
-
-        For the model tables (``tables=True``) reading starts at the latest
-        snapshot batch, which holds a complete copy of every table; the load
-        log and rejects keep every batch since the latest reset.
-        """
-        marks = self._marks()
-        starts = [i for i, m in enumerate(marks) if m["reset"] or (tables and m["snapshot"])]
-        return [m[BATCH] for m in marks[starts[-1] if starts else 0:]]
-
-    def _marks(self) -> list[Row]:
-        if not self._exists("_batches"):
-            return []
-        rows = self.spark.read.schema(BATCHES_SCHEMA).parquet(self.path("_batches")).collect()
-        return sorted(rows, key=lambda m: batch_order(m[BATCH]))
-
-    def next_batch(self) -> str:
-        """A new name that sorts after every committed batch."""
-        marks = self._marks()
-        return new_batch_name(batch_order(marks[-1][BATCH])[0] + 1 if marks else 0)
-
-    def commit(self, batch: str, snapshot: bool = False, reset: bool = False) -> None:
-        """Make a batch visible; a snapshot batch replaces all earlier table rows."""
-        marker = self.spark.range(1).select(
-            F.lit(batch).alias(BATCH),
-            F.lit(snapshot).alias("snapshot"),
-            F.current_timestamp().alias("committed_at"),
-            F.lit(reset).alias("reset"),
-        )
-        marker.coalesce(1).write.mode("append").parquet(self.path("_batches"))
-
-    # -- tables -------------------------------------------------------------
-
-    def _read_partitioned(self, name: str, schema: T.StructType, batches: list[str]) -> DataFrame:
-        full = T.StructType(
-            [f for f in schema.fields if f.name != BATCH] + [T.StructField(BATCH, T.StringType())]
-        )
-        if not batches or not self._exists(name):
-            return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(full).parquet(self.path(name))
-        return df.where(F.col(BATCH).isin(batches))
-
-    def _bases(self) -> dict[str, str]:
-        """Tables folders the model started from, by the batch that adopted them."""
-        if not self._exists("_base"):
-            return {}
-        rows = self.spark.read.schema(BASE_SCHEMA).parquet(self.path("_base")).collect()
-        return {r[BATCH]: r["tables_dir"] for r in rows}
-
-    def table(self, name: str, batches: list[str] | None = None) -> DataFrame:
-        """Committed rows of a model table (``event``, ``tsunami``, ``damage``, ``location``).
-
-        Rows of an adopted tables folder are read in place, then the rows
-        appended by later batches.
-        """
-        batches = self.committed() if batches is None else batches
-        rows = self._read_partitioned(name, MODEL_SCHEMAS[name], batches).drop(BATCH)
-        bases = self._bases()
-        for batch in batches:
-            if batch in bases:
-                stored = read_table(self.spark, bases[batch], STORED_NAMES[name])
-                rows = conform_model_table(stored, name).unionByName(rows)
-        return rows
+    def rows(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """All rows appended to a table, with their batch; none if there is no such table yet."""
+        schema = T.StructType([*(schema or SCHEMAS[name]).fields, T.StructField(BATCH, T.StringType())])
+        fs, path = hadoop_path(self.spark, self.path(name))
+        if not fs.exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def append(self, name: str, rows: DataFrame, batch: str, schema: T.StructType | None = None) -> None:
+        fields = (schema or SCHEMAS[name]).fields
+        columns = [F.col(f.name).cast(f.dataType) for f in fields]
+        rows = rows.select(*columns, F.lit(batch).alias(BATCH))
+        rows.write.mode("append").partitionBy(BATCH).parquet(self.path(name))
+
+    def loaded(self, name: str) -> DataFrame:
+        """The rows that finished loads added to a linked table."""
+        return self.rows(name).join(self.rows("loads").select(BATCH).distinct(), BATCH, "left_semi").drop(BATCH)
+
+    def table(self, name: str) -> DataFrame:
+        """All rows of a model table (``event``, ``tsunami``, ``damage``, ``location``)."""
+        added = self.loaded(name) if name in LINKED else self.rows(name).drop(BATCH)
+        return added if self.start is None else self.start.table(name).unionByName(added)
 
     def model(self) -> Model:
-        batches = self.committed()
-        return Model(**{n: self.table(n, batches) for n in MODEL_SCHEMAS})
-
-    def load_attempts(self) -> DataFrame:
-        """One row per delivered file and attempt to load it."""
-        return self._read_partitioned("_loads", LOADS_SCHEMA, self.committed(tables=False))
+        return Model(**{name: self.table(name) for name in MODEL_SCHEMAS})
 
     def loads(self) -> DataFrame:
-        """The latest attempt of every delivered file."""
-        attempts = self.load_attempts()
-        latest = F.max_by(F.struct(*attempts.columns), batch_number(F.col(BATCH))).alias("latest")
+        """The latest attempt to load each delivered file."""
+        attempts = self.rows("loads")
+        latest = F.max_by(F.struct(*attempts.columns), F.struct("loaded_at", BATCH)).alias("latest")
         return attempts.groupBy("file_name").agg(latest).select("latest.*")
 
     def rejects(self) -> DataFrame:
         """Failed checks of the files whose latest attempt was rejected."""
-        rows = self._read_partitioned("_rejects", REJECTS_SCHEMA, self.committed(tables=False))
-        return rows.join(self.loads(), ["file_name", BATCH], "left_semi").drop(BATCH)
-
-    def read_log(self, name: str, schema: T.StructType) -> DataFrame:
-        """Committed rows of a log kept beside the tables (every batch counts)."""
-        self.schemas[name] = schema
-        return self._read_partitioned(name, schema, self.committed(tables=False)).drop(BATCH)
-
-    def append(self, name: str, rows: DataFrame, batch: str) -> None:
-        """Write rows of one batch; they stay invisible until the batch commits."""
-        schema = self.schemas.get(name) or MODEL_SCHEMAS[name]
-        cols = [F.col(f.name).cast(f.dataType) for f in schema.fields if f.name != BATCH]
-        (
-            rows.select(*cols, F.lit(batch).alias(BATCH))
-            .write.mode("append")
-            .partitionBy(BATCH)
-            .parquet(self.path(name))
-        )
+        return self.rows("rejects").join(self.loads(), ["file_name", BATCH], "left_semi").drop(BATCH)
 
     def max_ids(self) -> dict[str, int]:
-        """Largest committed id of each linked table (0 when empty), in one job."""
-        batches = self.committed()
-        parts = [
-            self.table(n, batches).agg(F.max("id").alias("m")).select(F.lit(n).alias("t"), "m")
-            for n in (*LINKED, "location")
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return {r["t"]: int(r["m"] or 0) for r in out.collect()}
-
-    # -- set-up -------------------------------------------------------------
-
-    def initialise(self, tables_dir: str | None = None) -> None:
-        """Create the model, empty or starting from the stored tables of ``tables_dir``.
-
-        Stored tables are adopted in place, not copied: the first batch only
-        records their folder, which must stay unchanged while the model uses
-        it.  Does nothing when the folder already holds a committed model.
-        """
-        if self.committed(tables=False):
-            return
-        batch = new_batch_name(0)
-        if tables_dir is not None:
-            base = self.spark.createDataFrame([(tables_dir, batch)], BASE_SCHEMA)
-            base.coalesce(1).write.mode("append").parquet(self.path("_base"))
-        self.commit(batch, snapshot=True)
-
-    def reset(self) -> None:
-        """Empty the model: no table rows, no load log; ids start at 1 again.
-
-        Files loaded before can be loaded again.  Earlier batches stay on disk, unread.
-        """
-        self.commit(self.next_batch(), snapshot=True, reset=True)
-
-    def replace(self, tables: dict[str, DataFrame]) -> str:
-        """Commit new contents for every model table as one snapshot batch.
-
-        Tables not given are carried over unchanged.  Earlier batches stay on
-        disk but are no longer read.
-        """
-        batches = self.committed()
-        batch = self.next_batch()
-        for name in MODEL_SCHEMAS:
-            rows = tables.get(name)
-            if rows is None:
-                rows = self.table(name, batches)
-            self.append(name, rows, batch)
-        self.commit(batch, snapshot=True)
-        return batch
+        """The largest id of each model table (0 when empty), in one job."""
+        largest = [self.table(n).agg(F.max("id").alias("id")).select(F.lit(n), "id") for n in MODEL_SCHEMAS]
+        return {name: int(i or 0) for name, i in reduce(DataFrame.unionAll, largest).collect()}

@@ -32,7 +32,8 @@ def text_rows(raw: DataFrame, folder: str) -> DataFrame:
         F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        # What Spark split at line feeds may still hold carriage returns that end lines.
+        F.explode(F.split(F.regexp_replace("value", r"\r\z", ""), "\r")).alias("line"),
     )
 
 
@@ -57,5 +58,5 @@ def number_text_rows(rows: DataFrame) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of all text files in ``folder`` and below it, whatever ends their lines (LF or CRLF)."""
+    """Lines of all text files in ``folder`` and below it, whatever ends their lines (LF, CR or CRLF)."""
     return number_text_rows(text_rows(spark.read.options(**TEXT_OPTIONS).text(folder), folder))

@@ -44,7 +44,6 @@ INTAKE_SCHEMA = T.StructType(
         T.StructField("sent_at", T.TimestampNTZType()),
         T.StructField("data_records", T.LongType()),
         T.StructField("late", T.BooleanType()),
-        T.StructField("load_batch", T.StringType()),
     ]
 )
 
@@ -86,27 +85,15 @@ def _intake_rows(lines: DataFrame, latest_before: str | None) -> DataFrame:
 NEVER_TOO_OLD = "36500d"
 
 
-class IntakeLog:
-    """Per-file intake records of a model folder (``_intake``), with commit markers."""
-
-    def __init__(self, store: ModelStore):
-        self.store = store
-
-    def rows(self) -> DataFrame:
-        return self.store.read_log("_intake", INTAKE_SCHEMA)
-
-    def record(self, lines: DataFrame) -> None:
-        seen = self.rows()
-        # The latest sending time so far, as text so no time zone is involved.
-        latest_before = seen.agg(F.max("sent_at").cast("string")).first()[0]
-        fresh = lines.join(seen.select("file_name"), "file_name", "left_anti")
-        # Written once, then both checked and appended from the written table.
-        rows = materialize(_intake_rows(fresh, latest_before), "intake")
-        if not rows.limit(1).count():
-            return
-        batch = self.store.next_batch()
-        self.store.append("_intake", rows, batch)
-        self.store.commit(batch)
+def record_intake(store: ModelStore, lines: DataFrame) -> None:
+    """Adds the files of ``lines`` that aren't there yet to the model's intake log."""
+    seen = store.rows("intake", INTAKE_SCHEMA)
+    # The latest sending time so far, as text so no time zone is involved.
+    latest_before = seen.agg(F.max("sent_at").cast("string")).first()[0]
+    fresh = lines.join(seen.select("file_name"), "file_name", "left_anti")
+    # Written first, as the log is read and added to at once.
+    rows = materialize(_intake_rows(fresh, latest_before), "intake")
+    store.append("intake", rows, "stream", INTAKE_SCHEMA)
 
 
 def run_catalogue_stream(
@@ -139,11 +126,10 @@ def run_catalogue_stream(
         source = text_rows(reader.text(landing_dir), landing_dir)
     else:
         source = reader.schema(LINES_SCHEMA).parquet(landing_dir)
-    intake = IntakeLog(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = number_text_rows(batch) if text_files else batch.select(LINES_SCHEMA.names)
-        intake.record(lines)
+        record_intake(store, lines)
         load_catalogue(store, lines)
         if on_batch is not None:
             on_batch(batch_id)
@@ -159,22 +145,21 @@ def run_catalogue_stream(
 
 def intake_by_day(store: ModelStore) -> DataFrame:
     """Files and data records per sending day (UTC), late files left out."""
-    rows = IntakeLog(store).rows().where(~F.col("late"))
+    rows = store.rows("intake", INTAKE_SCHEMA).where(~F.col("late"))
     return rows.groupBy(F.to_date("sent_at").alias("day")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("data_records").cast("long").alias("data_records")
     )
 
 
-def streamed_deaths_by_country(store: ModelStore, since: list[str]) -> DataFrame:
-    """Events and deaths per country over the rows loaded after the batches ``since``.
+def streamed_deaths_by_country(store: ModelStore) -> DataFrame:
+    """Events and deaths per country over the rows loaded since the model started.
 
-    Every loaded record adds one linked row to each table, so joining the rows
-    appended by the stream gives each streamed record once.
+    Every loaded record adds one linked row to each table, so joining the loaded rows
+    gives each record once.
     """
-    new = [b for b in store.committed() if b not in set(since)]
-    ev = store.table("event", new).select(F.col("id").alias("event_id"), "country")
-    ts = store.table("tsunami", new).select(F.col("id").alias("tsunami_id"), "event_id")
-    dm = store.table("damage", new).select("tsunami_id", "total_deaths")
+    ev = store.loaded("event").select(F.col("id").alias("event_id"), "country")
+    ts = store.loaded("tsunami").select(F.col("id").alias("tsunami_id"), "event_id")
+    dm = store.loaded("damage").select("tsunami_id", "total_deaths")
     rows = dm.join(ts, "tsunami_id").join(ev, "event_id")
     return rows.groupBy("country").agg(
         F.count(F.lit(1)).alias("events"), F.sum("total_deaths").cast("long").alias("total_deaths")

@@ -72,9 +72,8 @@ def lenient_float(field: str) -> float:
 
 
 def cleaned(field: str) -> str:
-    """The characters between the first and the last that isn't white space, in lower case."""
-    solid = [i for i, c in enumerate(field) if not c.isspace()]
-    return field[solid[0] : solid[-1] + 1].lower() if solid else ""
+    """Without white space at its ends, in lower case."""
+    return field.strip().lower()
 
 
 def measure(s: str, kind: str):

@@ -77,9 +77,9 @@ def test_restart_after_stop_equals_one_load(spark, scratch, expected_sf001):
     with pytest.raises(Stop):
         load_catalogue(store, read_lines(spark, folder), batch_rows=300, on_commit=stop_after_first)
     assert 0 < store.loads().count() < len(expected[1])
-    # A half-written batch left behind by a stop is never visible.
-    committed = store.committed()
-    store.append("event", store.table("event").limit(3), "b999999-uncommitted")
-    assert store.table("event").count() == store.table("event", committed).count()
+    # What a stop leaves of a half-written batch never counts.
+    before = store.table("event").count()
+    store.append("event", store.table("event").limit(3), "stopped")
+    assert store.table("event").count() == before
     result = load_catalogue(store, read_lines(spark, folder), batch_rows=300)
     _check(store, result, expected)

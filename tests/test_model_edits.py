@@ -122,12 +122,10 @@ def test_dedupe_model(spark, scratch, data_root, folder):
     gone_t = {r[0] for r in tsunami if r[7] in removed}
     damage = _rows(tables, "damage")
     store = open_model(spark, tables, os.path.join(scratch, f"dedupe-{folder}"))
-    survivors = M.dedupe_model(store)
-    assert same_rows([tuple(r) for r in survivors.collect()], [r for r in events if r[0] not in removed])
-    model = store.model()
+    deduped = M.dedupe_model(store)
+    model = deduped.model()
+    assert same_rows([tuple(r) for r in model.event.collect()], [r for r in events if r[0] not in removed])
     assert same_rows([tuple(r) for r in model.tsunami.collect()], [r for r in tsunami if r[0] not in gone_t])
     assert same_rows([tuple(r) for r in model.damage.collect()], [r for r in damage if r[9] not in gone_t])
-    before = store.committed(tables=False)
-    again = M.dedupe_model(store)
-    assert store.committed(tables=False) == before
-    assert again.count() == survivors.count()
+    assert model.location.count() == store.table("location").count()
+    assert M.dedupe_model(deduped) is deduped

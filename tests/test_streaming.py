@@ -51,7 +51,6 @@ def test_stream_with_stop_and_late_arrivals_equals_batch(spark, scratch, setting
     names = ordered_files(lines)
     landing = os.path.join(scratch, "landing")
     store = open_model(spark, tables, os.path.join(scratch, "stream-model"))
-    start = store.committed()
     land(spark, lines, landing, names[:7])
 
     def stop_in_second_batch(batch_id):
@@ -73,7 +72,7 @@ def test_stream_with_stop_and_late_arrivals_equals_batch(spark, scratch, setting
     assert counts == {r.name: r["count"] for r in table_counts(batch.model()).collect()}
 
     deaths = {r.country: (r.events, r.total_deaths)
-              for r in streamed_deaths_by_country(store, start).collect()}
+              for r in streamed_deaths_by_country(store).collect()}
     new = batch.model()
     stored = spark.read.parquet(os.path.join(tables, "hazard_event.parquet"))
     base = stored.agg(F.max("id")).first()[0]

@@ -11,6 +11,7 @@ import pytest
 from runup.plans.intake import csv_scan
 from runup.plans.load import load_catalogue
 from runup.schema import RAW_WIDTH
+from runup.plans.reload import rebuild_model
 from runup.sources.store import ModelStore
 from runup.sources.text_files import read_text_files
 from runup.streaming.catalogue import run_catalogue_stream
@@ -55,10 +56,9 @@ def _delivery(*years: str) -> str:
     return "".join(",".join(r) + "\n" for r in rows)
 
 
-def test_corrected_file_loads_on_request_and_a_reset_model_is_empty(spark, scratch):
+def test_corrected_file_loads_on_request_and_a_rebuilt_model_starts_anew(spark, scratch):
     folder = os.path.join(scratch, "deliveries-corrected")
     store = ModelStore(spark, os.path.join(scratch, "model-corrected"))
-    store.initialise()
     _write(folder, "good.csv", _delivery("1990"))
     _write(folder, "bad.csv", _delivery("1991", "1992") + "too,short\n")
 
@@ -70,22 +70,28 @@ def test_corrected_file_loads_on_request_and_a_reset_model_is_empty(spark, scrat
     _write(folder, "bad.csv", _delivery("1991", "1992"))
     assert load()["bad.csv"] == "rejected"
     for _ in range(2):  # once loaded, a file isn't loaded again
-        assert load(retry=["bad.csv", "good.csv"])["bad.csv"] == "loaded"
+        assert load(retry=True)["bad.csv"] == "loaded"
         assert {r.id: r.year for r in store.table("event").collect()} == {1: 1990, 2: 1991, 3: 1992}
     assert store.rejects().count() == 0
     assert not os.listdir(store.path("_staging"))
 
-    store.reset()
-    assert all(store.table(t).count() == 0 for t in ("event", "tsunami", "damage", "location"))
-    assert store.loads().count() == 0
-    assert load() == {"good.csv": "loaded", "bad.csv": "loaded"}
-    assert sorted(r.id for r in store.table("damage").collect()) == [1, 2, 3]
+    rebuilt = rebuild_model(spark, read_text_files(spark, folder))
+    # In order of names: bad.csv comes first.
+    assert {r.id: r.year for r in rebuilt.table("event").collect()} == {1: 1991, 2: 1992, 3: 1990}
+    assert sorted(r.id for r in rebuilt.table("damage").collect()) == [1, 2, 3]
+    assert rebuilt.table("location").isEmpty()
+
+
+def test_every_line_end(spark, scratch):
+    folder = os.path.join(scratch, "deliveries-line-ends")
+    _write(folder, "ends.csv", "a\rb\r\n\rc\nd\r\r\n")
+    lines = {r.line_no: r.line for r in read_text_files(spark, folder).collect()}
+    assert lines == {1: "a", 2: "b", 3: "", 4: "c", 5: "d", 6: ""}
 
 
 def test_stream_of_text_files(spark, scratch):
     folder = os.path.join(scratch, "deliveries-streamed")
     store = ModelStore(spark, os.path.join(scratch, "model-streamed"))
-    store.initialise()
     for name, years in {"first.csv": ("1990", "1991"), "second.csv": ("1992",)}.items():
         _write(folder, name, _delivery(*years))
         run_catalogue_stream(spark, folder, store, text_files=True)
