@@ -26,20 +26,30 @@ def _same_text(other_id: str, other_key: str) -> Column:
     return F.col("doc_id").eqNullSafe(F.col(other_id)) & (F.xxhash64("text") == F.col(other_key))
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to clash with no column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents whose probability of being good is below the threshold."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    scored = text_quality.score_quality(docs, text_quality.fit_quality(docs, labels), "_quality")
-    return scored.where(F.col("_quality") >= text_quality.THRESHOLD).select(*docs.columns)
+    name = _unused(docs, "quality")
+    scored = text_quality.score_quality(docs, text_quality.fit_quality(docs, labels), name)
+    return scored.where(F.col(name) >= text_quality.THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one row of each group: that of the smallest id.  Texts without words all stay."""
+    one_id, one_key = _unused(docs, "one_id"), _unused(docs, "one_key")
     groups = near_duplicates.near_duplicate_groups(docs)
-    one = F.min(F.struct(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))).alias("one")
+    one = F.min(F.struct(F.col("doc_id").alias(one_id), F.col("text_key").alias(one_key))).alias("one")
     chosen = groups.where("kept and n_shingles > 0").groupBy("component_id").agg(one).select("one.*")
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    kept = docs.where(worded).join(chosen, _same_text("_id", "_key")).dropDuplicates(["_id", "_key"])
+    kept = docs.where(worded).join(chosen, _same_text(one_id, one_key)).dropDuplicates([one_id, one_key])
     return kept.select(*docs.columns).unionByName(docs.where(~worded))
 
 
@@ -47,15 +57,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drops documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     found = decontamination.find_passages(docs, decontamination.benchmark_windows(items))
-    hit = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(materialize(hit, "contaminated"), _same_text("_id", "_key"), "left_anti")
+    hit_id, hit_key = _unused(docs, "hit_id"), _unused(docs, "hit_key")
+    hit = found.select(F.col("doc_id").alias(hit_id), F.col("text_key").alias(hit_key)).distinct()
+    return docs.join(materialize(hit, "contaminated"), _same_text(hit_id, hit_key), "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces personal data by its kind, such as ``[EMAIL]``, and counts ``n_chars`` anew."""
     find = personal_data.span_finder(spark, personal_data.fit_field(docs))
-    clean = docs.withColumn("_spans", find(F.col("text"))).withColumn(
-        "text", personal_data.redacted(F.col("text"), F.col("_spans"))
+    spans = _unused(docs, "spans")
+    clean = docs.withColumn(spans, find(F.col("text"))).withColumn(
+        "text", personal_data.redacted(F.col("text"), F.col(spans))
     )
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
