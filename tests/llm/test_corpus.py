@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from runup.llm import (
@@ -192,8 +193,11 @@ def test_cascade_is_exact(spark):
 def test_pipeline(spark, data_root):
     tables = f"{data_root}/odd"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
+    clashing = ("Quality", "_quality", "spans", "_id", "one_id", "hit_key")
+    docs = docs.withColumns({name: F.lit(name) for name in clashing})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = corpus_pipeline.materialize(stage(spark, docs, tables), name)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+        assert kept.where(" or ".join(f"{c} != '{c}'" for c in clashing)).isEmpty()
         docs = kept
     assert near_duplicates.near_duplicate_groups(docs).where("not kept").count() == 0
