@@ -14,24 +14,25 @@ Parsing makes that small:
    ordered by their distance from the trigger and halved: each part is settled by its own
    dictionary, or cut again, down to single strings.
 
-Every step groups hashes of 64 bits; no group of equal phrases is collected.  Texts are read
-three times and shuffled twice, once for the phrases left over and once to cut them.
+Every step groups hashes of 64 bits; no group of equal phrases is collected.  Hashes that occur
+once are left out before anything is shuffled by them.  Only texts that hold a phrase left over, or
+a repeated string, are shuffled; the bytes of phrases left over are stored once for all steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runup.llm.key_filter import key_filter
 from runup.operators.lineage import materialize
 
 PHRASES = "array<struct<lo: int, hi: int, at: int, core: long, whole: long>>"
 EXCERPTS = "array<struct<lo: int, hi: int, at: int, bytes: binary>>"
+PIECES = "array<struct<lo: int, hi: int, core: long, whole: long>>"
 REST = "struct<n_removed: long, n_spans: long, kept: binary>"
 
 LENGTH = 400
@@ -112,53 +113,69 @@ def _excerpts(texts: pa.Array, places: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(kind))
 
 
-def _parts(size: int):
-    """Cuts phrases into parts of up to ``size`` strings whose distances from the trigger have one quotient."""
+def _pieces(size: int):
+    """Cuts ranges of a phrase's strings into parts of up to ``size``, with hashes of core and whole.
+
+    The distances of a part's strings from the trigger have one quotient by ``size``.
+    """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for *doc, lo, hi, at, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                view = memoryview(data)
-                for quotient in range((at - (hi - lo)) // size, at // size + 1):
+    @F.arrow_udf(PIECES)
+    def cut(triggers: pa.Array, texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        columns: list[list] = [[], [], [], []]
+        ends = [0]
+        for at, data, spans in zip(triggers.to_pylist(), texts.to_pylist(), ranges.to_pylist(), strict=True):
+            view = memoryview(data)
+            for span in spans:
+                lo, hi = span["lo"], span["hi"]
+                for quotient in range((at - hi) // size, (at - lo) // size + 1):
                     nearest, farthest = at - quotient * size, at - quotient * size - size + 1
-                    first, last = max(farthest, 0), min(nearest, hi - lo)
-                    rows.append(
-                        (
-                            *doc,
-                            lo + first,
-                            lo + last,
-                            at - first,
-                            _hash(view, nearest, farthest + LENGTH, quotient),
-                            _hash(view, first, last + LENGTH, at - first),
-                            data[first : last + LENGTH],
-                        )
-                    )
-            columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
-            kinds[0] = batch.schema.field(0).type
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-    names = ["doc_id", "text_key", "lo", "hi", "at", "core", "whole", "bytes"]
-    kinds = [None, pa.int64(), *[pa.int32()] * 3, *[pa.int64()] * 2, pa.binary()]
+                    first, last = max(farthest, lo), min(nearest, hi)
+                    columns[0].append(first)
+                    columns[1].append(last)
+                    columns[2].append(_hash(view, nearest, farthest + LENGTH, quotient))
+                    columns[3].append(_hash(view, first, last + LENGTH, at - first))
+            ends.append(len(columns[0]))
+        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+        rows = pa.StructArray.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["lo", "hi", "core", "whole"]
+        )
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+
     return cut
 
 
 def _settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Spans of rows that occur whole more than once, and the rows that need cutting.
+    """Rows that occur whole more than once, and the rows that need cutting.
 
     These are rows whose core also occurs in a different whole; of equal ones, one goes on.
     """
     others = [c for c in rows.columns if c not in ("core", "whole")]
+    again = key_filter(rows.groupBy("core").count().where("count > 1").select("core"))
+    rows = rows.where(again("core"))
     wholes = rows.groupBy("core", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct(*others)).alias("one")
     )
     wholes = materialize(wholes, "wholes")
     twice = wholes.where("n > 1").select("core", "whole")
-    spans = rows.join(twice, ["core", "whole"]).select(
-        "doc_id", "text_key", "lo", (F.col("hi") + LENGTH).alias("end")
-    )
+    repeated = rows.join(twice, ["core", "whole"]).select(*others)
     contested = wholes.groupBy("core").count().where("count > 1").select("core")
-    return spans, wholes.join(contested, "core").select("one.*")
+    return repeated, wholes.select("core", "one").join(contested, "core").select("one.*")
+
+
+def _phrase_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The bytes of the phrases at ``places``, numbered by ``phrase``.  ``at`` counts from their start."""
+    places = places.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+        F.collect_list(F.struct("lo", "hi", "at")).alias("places")
+    )
+    places = materialize(places, "open-phrases")
+    wanted = key_filter(places.select("key"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where(wanted("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    excerpts = F.arrow_udf(_excerpts, EXCERPTS)(F.col("text"), F.col("places"))
+    found = texts.join(places, same).dropDuplicates(["id", "key"])
+    found = found.select("doc_id", "text_key", F.explode(excerpts).alias("e"))
+    numbered = found.select(F.monotonically_increasing_id().alias("phrase"), "doc_id", "text_key", "e.*")
+    return materialize(numbered, "phrase-texts")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -168,22 +185,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     key = F.xxhash64("text").alias("text_key")
     found = docs.select("doc_id", key, F.explode(F.arrow_udf(phrases, PHRASES)(F.col("text"))).alias("p"))
-    spans, open_ = _settle(materialize(found.select("doc_id", "text_key", "p.*"), "phrases"))
-    places = open_.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
-        F.collect_list(F.struct("lo", "hi", "at")).alias("places")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    texts = docs.select("doc_id", key, "text").join(places, same).dropDuplicates(["id", "key"])
-    excerpts = F.arrow_udf(_excerpts, EXCERPTS)
-    cut = texts.select("doc_id", "text_key", F.explode(excerpts(F.col("text"), F.col("places"))).alias("e"))
-    open_ = cut.select("doc_id", "text_key", "e.*")
+    repeated, open_ = _settle(materialize(found.select("doc_id", "text_key", "p.*"), "phrases"))
+    spans = repeated.select("doc_id", "text_key", "lo", (F.col("hi") + LENGTH).alias("end"))
+
+    texts = _phrase_texts(docs, open_)
+    every = F.array(F.struct(F.lit(0).alias("lo"), (F.col("hi") - F.col("lo")).alias("hi")))
+    todo = texts.select("phrase", "at", "bytes", every.alias("ranges"))
+    parts = []
     for size in PARTS:
-        kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, lo int, hi int, at int"
-        parts = open_.select("doc_id", "text_key", "lo", "hi", "at", "bytes").mapInArrow(
-            _parts(size), f"{kind}, core long, whole long, bytes binary"
-        )
-        more, open_ = _settle(materialize(parts, "phrase-parts"))
-        spans = spans.unionByName(more)
+        cut = todo.select("phrase", F.explode(_pieces(size)("at", "bytes", "ranges")).alias("p"))
+        repeated, open_ = _settle(materialize(cut.select("phrase", "p.*"), "phrase-parts"))
+        parts.append(repeated)
+        ranges = open_.groupBy("phrase").agg(F.collect_list(F.struct("lo", "hi")).alias("ranges"))
+        todo = texts.select("phrase", "at", "bytes").join(ranges, "phrase")
+    for part in parts:
+        part = part.select("phrase", F.col("lo").alias("first"), F.col("hi").alias("last"))
+        placed = part.join(texts.select("phrase", "doc_id", "text_key", "lo"), "phrase")
+        first, end = F.col("lo") + F.col("first"), F.col("lo") + F.col("last") + LENGTH
+        spans = spans.unionByName(placed.select("doc_id", "text_key", first.alias("lo"), end.alias("end")))
     return spans
 
 
@@ -214,10 +233,14 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     ranges = repeated_spans(docs).groupBy(
         F.col("doc_id").alias("id"), F.col("text_key").alias("key")
     ).agg(F.collect_set(F.struct("lo", "end")).alias("spans"))
+    ranges = materialize(ranges, "repeated-ranges")
+    repeats = key_filter(ranges.select("key"))(F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+    texts = docs.select("doc_id", "text")
+    cut = texts.where(repeats).join(ranges, same, "left").select("doc_id", "text", "spans")
+    whole = texts.where(~repeats).withColumn("spans", F.lit(None).cast(ranges.schema["spans"].dataType))
     return (
-        docs.select("doc_id", "text")
-        .join(ranges, same, "left")
+        cut.unionByName(whole)
         .select(
             "doc_id",
             F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
