@@ -19,6 +19,7 @@ from runup.llm import (
     repeated_text,
     url_filter,
 )
+from runup.llm.key_filter import key_filter
 
 PICK = random.Random(4)
 WORDS = ["".join(PICK.choices("abcdeÉ", k=PICK.randint(2, 6))) for _ in range(400)]
@@ -84,6 +85,17 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(len(rows))}
 
 
+@pytest.mark.parametrize("count", [0, 3, 5000])
+def test_key_filter_passes_every_key(spark, count):
+    """Few other keys pass, whatever the size of the table."""
+    keys = spark.range(count).select(F.xxhash64("id").alias("key"))
+    may_be = key_filter(keys.union(spark.sql("select cast(null as long)")))
+    every = spark.range(20000).select("id", F.xxhash64("id").alias("key"))
+    passed = {r.id for r in every.where(may_be("key")).collect()}
+    assert passed >= set(range(count))
+    assert len(passed) - count <= 0.03 * 20000
+
+
 def test_repeated_text(docs, texts):
     data = {i: (t or "").encode() for i, t in enumerate(texts)}
     seen = Counter(d[k : k + 400] for d in data.values() for k in range(len(d) - 399))
