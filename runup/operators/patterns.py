@@ -20,11 +20,16 @@ any extra equi-join keys the caller gives.
 * A pattern of wildcards only matches by length: exactly the number of ``_``
   without ``%``, at least that many with ``%``.  It is expanded to every
   allowed length up to the longest value and joined on length.
+
+:func:`like_join_rarest` matches patterns over several columns at once.  Each row of patterns is
+routed by the one literal piece, of any of its patterns, that the fewest values hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +72,47 @@ def _grams(v: Column, size: int) -> Column:
     )
 
 
+def _pieces(p: Column, name: str) -> Column:
+    """What a value needs to match ``p``: to equal it, or to hold its pairs of characters, or its single ones."""
+    runs = F.split(p, "[%_]")
+    pairs = F.flatten(F.transform(F.filter(runs, lambda run: F.length(run) > 1), lambda run: _grams(run, 2)))
+    singles = F.filter(runs, lambda run: F.length(run) == 1)
+    found = F.when(~has_wildcard(p), F.array(F.concat(F.lit("="), p))).otherwise(
+        F.transform(F.concat(pairs, singles), lambda piece: F.concat(F.lit("~"), piece))
+    )
+    return F.transform(found, lambda piece: F.concat(F.lit(name), piece))
+
+
+def _held(v: Column, name: str) -> Column:
+    """Every piece that a pattern matching ``v`` may need."""
+    grams = F.transform(F.concat(_grams(v, 1), _grams(v, 2)), lambda piece: F.concat(F.lit(f"{name}~"), piece))
+    return F.concat(F.array(F.concat(F.lit(f"{name}="), v)), grams)
+
+
+def needs_piece(patterns: Sequence[str]) -> Column:
+    """True if any of the pattern columns holds a literal character or is an exact value."""
+    return reduce(or_, [~F.col(p).rlike(r"^[%_]+\z") for p in patterns])
+
+
+def like_join_rarest(patterns: DataFrame, values: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Pairs of a pattern row and a value row where every (pattern column, value column) matches.
+
+    Pattern rows must be distinct.  Rows with a null pattern, or for which :func:`needs_piece` is
+    false, match nothing here.
+    """
+    names = [p for p, _ in columns]
+    needed = F.concat(*[_pieces(F.col(p), str(i)) for i, p in enumerate(names)])
+    held = F.concat(*[_held(F.col(v), str(i)) for i, (_, v) in enumerate(columns)])
+    needed = patterns.select(*names, F.explode(needed).alias("_piece"))
+    held = values.select("*", F.explode(held).alias("_piece"))
+    counts = held.join(needed.select("_piece").distinct(), "_piece", "left_semi").groupBy("_piece").count()
+    # A piece that no value holds counts least, and its pattern then meets no value.
+    rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "_piece")
+    rarest = needed.join(counts, "_piece", "left").groupBy(*names).agg(F.min(rarity).alias("_rarest"))
+    routed = rarest.select(*names, F.col("_rarest._piece").alias("_piece")).join(held, "_piece")
+    return routed.where(reduce(and_, [like_match(F.col(v), F.col(p)) for p, v in columns])).drop("_piece")
+
+
 def like_join(
     patterns: DataFrame,
     pattern_col: str,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runup.operators.lineage import materialize, scratch_folder
-from runup.operators.patterns import has_wildcard, like_join, like_match
+from runup.operators.patterns import has_wildcard, like_join, like_join_rarest, like_match, needs_piece
 from runup.operators.prefix import running_before
 from runup.plans.load import open_model
 from runup.plans.quality import duplicate_events
@@ -77,9 +77,9 @@ def location_like_lookup(model: Model) -> DataFrame:
     Pairs without wildcards are equi-joined on both columns; pairs with an
     exact country and a wildcard location are routed by
     :func:`~runup.operators.patterns.like_join` within rows of their country.
-    With a wildcard country, an exact location is equi-joined, and a wildcard one is routed
-    by the location, which tells rows apart better than the country does.  The dimension
-    is first reduced to the lowest id of each (country, location).
+    With a wildcard country, the rarest literal piece of either pattern routes the pair.
+    Patterns of wildcards alone match by length, so they only meet the lowest id of each
+    pair of lengths.  The dimension is first reduced to the lowest id of each (country, location).
     """
     pairs = event_pairs(model.event).select(
         F.col("country").alias("p_country"), F.col("location").alias("p_location")
@@ -98,12 +98,22 @@ def location_like_lookup(model: Model) -> DataFrame:
     loc_wild = pairs.where(~has_wildcard(pc) & has_wildcard(pl))
     hits_loc = like_join(loc_wild, "p_location", dim, "d_location", keys=[("p_country", "d_country")])
     country_wild = pairs.where(has_wildcard(pc))
-    hits_country = like_join(country_wild, "p_location", dim, "d_location").where(
+    columns = [("p_country", "d_country"), ("p_location", "d_location")]
+    hits_country = like_join_rarest(country_wild, dim, columns)
+    by_length = (
+        dim.where("d_country is not null and d_location is not null")
+        .groupBy(F.length("d_country"), F.length("d_location"))
+        .agg(F.min(F.struct("d_id", "d_country", "d_location")).alias("one"))
+        .select("one.*")
+    )
+    bare = country_wild.where(~needs_piece(["p_country", "p_location"]))
+    hits_bare = like_join(bare, "p_location", by_length, "d_location").where(
         like_match(F.col("d_country"), pc)
     )
     hits = (
         hits_exact.unionByName(hits_loc)
         .unionByName(hits_country)
+        .unionByName(hits_bare)
         .groupBy("p_country", "p_location")
         .agg(F.min("d_id").alias("location_id"))
     )

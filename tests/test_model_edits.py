@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import Row
 
+from runup.operators.patterns import like_join_rarest
 from runup.plans import model_edits as M
 from runup.plans.load import open_model
 from runup.sources.tables import Model, read_model
@@ -109,6 +110,18 @@ def test_like_lookup_wildcards(spark):
     }
 
 
+def test_like_lookup_by_the_rarest_piece(spark):
+    """A country pattern meets the places that hold its piece, not every place."""
+    places = spark.range(3000).selectExpr(
+        "id", "if(id % 1000 = 7, 'japan', concat('land', id % 50)) as country", "concat('bay ', id) as location"
+    )
+    asked = spark.createDataFrame([("jap%", "%"), ("%", "bay 29_9"), ("x%", "%bay%")], "p string, q string")
+    got = like_join_rarest(asked, places, [("p", "country"), ("q", "location")])
+    assert sorted((r.p, r.id) for r in got.collect()) == [
+        *[("%", i) for i in range(2909, 3000, 10)], ("jap%", 7), ("jap%", 1007), ("jap%", 2007)
+    ]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_dedupe_model(spark, scratch, data_root, folder):
     tables = os.path.join(data_root, folder)
