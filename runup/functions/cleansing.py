@@ -60,11 +60,6 @@ def strip_space(c: Column) -> Column:
     return F.when(_edge_is_space(c), F.regexp_replace(c, _EDGE_SPACE, "")).otherwise(c)
 
 
-def clean_text(c: Column) -> Column:
-    """Stripped and lower-cased; blank or missing gives ''."""
-    return F.coalesce(F.lower(strip_space(c)), F.lit(""))
-
-
 def nullable_token(c: Column) -> Column:
     """Stripped and lower-cased, or null when that leaves nothing."""
     t = F.lower(strip_space(c))
@@ -81,26 +76,17 @@ def drop_digit_underscores(t: Column) -> Column:
     return F.when(F.instr(t, "_") > 0, F.regexp_replace(t, _DIGIT_UNDERSCORE, "")).otherwise(t)
 
 
-def _lenient_token(c: Column) -> Column:
-    return drop_digit_underscores(strip_space(c))
-
-
 def decimal_value(t: Column) -> Column:
     """The value of ``t`` when it is a decimal number in float grammar, else null."""
-    return _decimal(t)
+    only_number_chars = F.translate(t, _NUMBER_CHARS, "") == ""
+    return F.when(only_number_chars & (t != ""), t.try_cast("double"))
 
 
 def lenient_value(t: Column) -> Column:
     """Lenient float of a stripped, underscore-free token: its value, NaN for
     nan or infinity words, 0.0 for anything else."""
     words = F.when(F.lower(t).isin(NON_FINITE_WORDS), F.lit(float("nan")))
-    return F.coalesce(_decimal(t), words, F.lit(0.0))
-
-
-def _decimal(t: Column) -> Column:
-    """The value of ``t`` when it is a decimal number in float grammar, else null."""
-    only_number_chars = F.translate(t, _NUMBER_CHARS, "") == ""
-    return F.when(only_number_chars & (t != ""), t.try_cast("double"))
+    return F.coalesce(decimal_value(t), words, F.lit(0.0))
 
 
 def in_int_range(v: Column) -> Column:
@@ -108,46 +94,9 @@ def in_int_range(v: Column) -> Column:
     return (v > F.lit(INT_MIN - 1.0)) & (v < F.lit(INT_MAX + 1.0))
 
 
-def lenient_double_raw(c: Column) -> Column:
-    """The float value of a lenient number, 0.0 when it does not parse, NaN/inf kept."""
-    return lenient_value(_lenient_token(c))
-
-
 def is_non_finite(v: Column) -> Column:
     return F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
 
 
-def lenient_double(c: Column) -> Column:
-    """Lenient coordinate: the parsed value, or 0.0; null when it is nan or infinite."""
-    v = lenient_double_raw(c)
-    return F.when(~is_non_finite(v), v)
-
-
-def lenient_int(c: Column) -> Column:
-    """Lenient date part: the parsed value truncated toward zero, or 0.
-
-    Null when the value is nan, infinite or beyond 32 bits.
-    """
-    v = lenient_double_raw(c)
-    return F.when(~is_non_finite(v) & in_int_range(v), v.cast("int"))
-
-
 def measure_is_null(c: Column) -> Column:
     return (c == "") | (F.lower(c) == "null")
-
-
-def measure_is_plain(c: Column) -> Column:
-    return _decimal(c).isNotNull()
-
-
-def measure_number(c: Column) -> Column:
-    """The float value of a plain decimal measure, else null."""
-    return _decimal(c)
-
-
-def measure_value(c: Column, kind: str) -> Column:
-    """A measure in its stored type; null when blank, 'null' or not a valid number."""
-    v = _decimal(c)
-    if kind == "int":
-        return F.when(in_int_range(v), v.cast("int"))
-    return F.when(~is_non_finite(v), v)

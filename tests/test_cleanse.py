@@ -12,8 +12,27 @@ from runup.sources.tables import read_lines
 from tests import brute
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+# Made-up field values covering each lenient and strict parsing rule.
+ODD_VALUES = ["", " 12.9 ", "-12.9", "1_0", "1__0", "1e1", ".5", "5.", "1d", "0x1p3", "n/a",
+              "nan", "-Infinity", "INF", "3000000000", "  7\t", "null", "NULL", " 3", "1+1",
+              "many", "20.9", "1e400", "٢"]
+
+
+def _odd_records():
+    """Each odd value in one field of each kind, and a record that is too short."""
+    places = [brute.FIELDS.index(n) for n in ("year", "latitude", "country", *brute.TSUNAMI, *brute.DAMAGE)]
+    rows = [[v if i == at else "" for i in range(26)] for v in ODD_VALUES for at in places]
+    return {("made-up.tsv", n): row for n, row in enumerate([*rows, ["x"]], 3)}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "values"])
 def case(request, spark, data_root):
+    if request.param == "values":
+        recs = _odd_records()
+        rows = [(*key, fields, len(fields)) for key, fields in recs.items()]
+        kind = "file_name string, record_no long, fields array<string>, n_fields int"
+        yield recs, spark.createDataFrame(rows, kind)
+        return
     folder = os.path.join(data_root, request.param)
     recs = brute.records(os.path.join(folder, "catalogue_lines.parquet"))
     records = scan_records(read_lines(spark, folder)).cache()
@@ -104,35 +123,6 @@ def test_validation_findings(case):
     assert {"width", "measure_text"} <= reasons
 
 
-def test_column_rules_on_odd_values(spark):
-    # Made-up field values covering each lenient and strict parsing rule.
-    from pyspark.sql import functions as F
-
-    from runup.functions import cleansing as C
-
-    values = ["", " 12.9 ", "-12.9", "1_0", "1__0", "1e1", ".5", "5.", "1d", "0x1p3", "n/a",
-              "nan", "-Infinity", "INF", "3000000000", "  7\t", "null", "NULL", " 3", "1+1",
-              "many", "20.9", "1e400", "٢"]
-    df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = df.select(
-        "v",
-        C.lenient_double(F.col("v")).alias("d"),
-        C.lenient_int(F.col("v")).alias("i"),
-        C.measure_value(F.col("v"), "int").alias("mi"),
-        C.measure_value(F.col("v"), "double").alias("md"),
-        C.clean_text(F.col("v")).alias("t"),
-    ).collect()
-    for r in got:
-        f = brute.lenient_float(r.v)
-        finite = f == f and abs(f) != float("inf")
-        assert r.d == (f if finite else None), r
-        assert r.i == (int(f) if finite and -2**31 - 1 < f < 2**31 else None), r
-        mi, why_i = brute.measure(r.v, "int")
-        md, why_d = brute.measure(r.v, "double")
-        assert r.mi == mi and r.md == md, r
-        assert r.t == brute.cleaned(r.v), r
-
-
 def test_rejected_files(case):
     recs, records = case
     failing = {}

@@ -50,6 +50,7 @@ def test_no_python_in_plans(spark, data_root, model):
 def test_scans_read_only_needed_columns(model):
     plan = physical(reports.deaths_by_country(model))
     event_scans = [line for line in plan.splitlines() if "hazard_event" in line and "ReadSchema" in line]
+    assert event_scans
     for line in event_scans:
         schema = line[line.index("ReadSchema"):]
         assert "latitude" not in schema and "cause_code" not in schema
