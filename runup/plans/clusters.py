@@ -12,9 +12,10 @@ the job never does.  Events are placed on a grid of 0.5-degree cells per
   than 0.5), so a cell is one node of the graph and needs no pairs at all.
 * Only neighbouring cells can link.  For cells side by side, a link exists
   exactly when the nearest coordinates of the two cells are within 0.5, which
-  per-cell minima and maxima decide.  For diagonal neighbours only the points
-  on each cell's outer skyline towards the other cell can link first, so only
-  those few points are compared, with the exact distance test.
+  per-cell minima and maxima decide.
+* For diagonal neighbours the events of both are merged by latitude.  The lower
+  cell's events each look at the one event of the upper cell that is nearest in
+  longitude among those near enough in latitude, which a running minimum gives.
 
 Connected components over this small cell graph then give every event its
 cluster: the smallest event id of the component.
@@ -26,25 +27,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runup.operators.graph import connected_components
+from runup.operators.lineage import materialize
 from runup.sources.tables import Model, read_model
 
 # Largest coordinate difference, in degrees, for two reports to be linked.
 MAX_APART = 0.5
 
+# Steps of a cell's height that latitudes are merged by.  Those within one step are compared exactly.
+STEPS = 1_000_000_000
+
 BLOCK = ["country", "year", "month", "day"]
+CELL = [*BLOCK, "ci", "cj"]
 
 
-def _eligible(event: DataFrame) -> DataFrame:
+def datable_events(event: DataFrame) -> DataFrame:
+    """Events with a known country, a full date and finite coordinates, each with its grid cell."""
     ok = (
         F.col("country").isNotNull()
         & (F.col("country") != "")
         & (F.col("year") != 0)
         & (F.col("month") != 0)
         & (F.col("day") != 0)
-        & F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
-        & ~F.isnan("latitude")
-        & ~F.isnan("longitude")
+        & (F.abs("latitude") < float("inf"))
+        & (F.abs("longitude") < float("inf"))
     )
     return event.where(ok).select(
         "id", *BLOCK, "latitude", "longitude", _cell("latitude").alias("ci"), _cell("longitude").alias("cj")
@@ -55,100 +60,88 @@ def _cell(c: str) -> F.Column:
     return F.floor(F.col(c) / F.lit(MAX_APART)).cast("long")
 
 
-def _flag_skyline(lat_desc: bool, lon_desc: bool) -> F.Column:
-    """True for points no other point of the cell beats in both directions."""
-    lat = F.col("latitude").desc() if lat_desc else F.col("latitude").asc()
-    lon = F.col("longitude").desc() if lon_desc else F.col("longitude").asc()
-    w = Window.partitionBy(*BLOCK, "ci", "cj").orderBy(lat, lon, "id").rowsBetween(
-        Window.unboundedPreceding, -1
+def _near(ahead: F.Column, behind: F.Column) -> F.Column:
+    return ahead - behind <= F.lit(MAX_APART)
+
+
+def _neighbours(cells: DataFrame) -> DataFrame:
+    """Pairs of neighbouring cells whose bounds are near enough: ``src, dst, side``.
+
+    ``side`` is 0 for cells side by side, which link.  It is 1 or -1 if ``dst`` lies above ``src`` to
+    the right or left; those may link.
+    """
+    steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in ((1, 0), (0, 1), (1, 1), (1, -1))])
+    a = cells.withColumn("step", F.explode(steps)).withColumns(
+        {"ci": F.col("ci") + F.col("step.i"), "cj": F.col("cj") + F.col("step.j")}
+    )
+    step_i, step_j = F.col("a.step.i"), F.col("a.step.j")
+    near = (
+        ((step_i == 0) | _near(F.col("b.lat_lo"), F.col("a.lat_hi")))
+        & ((step_j != 1) | _near(F.col("b.lon_lo"), F.col("a.lon_hi")))
+        & ((step_j != -1) | _near(F.col("a.lon_lo"), F.col("b.lon_hi")))
     )
-    seen = (F.max if lon_desc else F.min)("longitude").over(w)
-    beats = F.col("longitude") > seen if lon_desc else F.col("longitude") < seen
-    return seen.isNull() | beats
+    return (
+        a.alias("a")
+        .join(cells.alias("b"), CELL)
+        .where(near)
+        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"), (step_i * step_j).alias("side"))
+    )
+
 
+def _diagonal_links(placed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (src, dst, side) in which two events are near enough.
 
-# Link directions to the neighbouring cell (d_ci, d_cj) and, for each side,
-# the (x, y) values compared and which points take part.
-_DIRECTIONS = {
-    # Cell above: the top of this cell against the bottom of that one.
-    "up": (1, 0, ("lat_hi", "zero", "rep"), ("lat_lo", "zero", "rep")),
-    # Cell to the right: right edge against left edge.
-    "right": (0, 1, ("lon_hi", "zero", "rep"), ("lon_lo", "zero", "rep")),
-    # Diagonal up-right: upper-right skyline against lower-left skyline.
-    "up_right": (1, 1, ("latitude", "longitude", "sky_hh"), ("latitude", "longitude", "sky_ll")),
-    # Diagonal up-left: upper-left skyline against lower-right skyline.
-    "up_left": (1, -1, ("latitude", "longitude", "sky_hl"), ("latitude", "longitude", "sky_lh")),
-}
+    A cell takes part with one row for each latitude, so copies of an event cost nothing.
+    """
+    height = F.round((F.col("latitude") - F.col("ci") * MAX_APART) * STEPS).cast("long")
+    rows = placed.groupBy("node", "latitude", height.alias("height")).agg(
+        F.min("longitude").alias("lon_lo"), F.max("longitude").alias("lon_hi")
+    )
+    ends = F.explode(F.array(*[F.struct(F.col(end).alias("node"), F.lit(end == "dst").alias("upper")) for end in ("src", "dst")]))
+    ends = pairs.select("src", "dst", "side", ends.alias("end")).select("src", "dst", "side", "end.*")
+    # Longitudes grow from the lower cell to the upper one; to the left they are mirrored.  Only the
+    # event of a latitude that is nearest to the other cell counts.
+    to_right = F.col("side") == 1
+    across = F.when(F.col("upper") == to_right, F.col("lon_lo")).otherwise(F.col("lon_hi")) * F.col("side")
+    merged = rows.join(ends, "node").withColumn("across", across)
+    order = Window.partitionBy("src", "dst").orderBy("height")
+    upper = F.when(F.col("upper"), F.struct("latitude", "across"))
+    merged = merged.withColumns(
+        {
+            "nearest": F.min(upper["across"]).over(order.rangeBetween(Window.unboundedPreceding, -2)),
+            "level": F.collect_list(upper).over(order.rangeBetween(-1, 1)),
+        }
+    )
+    level = F.exists(
+        "level",
+        lambda e: _near(e["latitude"], F.col("latitude")) & _near(e["across"], F.col("across")),
+    )
+    linked = F.coalesce(_near(F.col("nearest"), F.col("across")), F.lit(False)) | level
+    return merged.where(~F.col("upper") & linked).select("src", "dst").distinct()
 
 
 def cell_graph(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links between occupied cells, and each event's cell node.
+    """Links between occupied cells (src, dst), and each event's cell node (id, node).
 
-    A node is an occupied cell, named by its smallest event id.  One window
-    pass per cell yields the node, the cell's bounds and its skylines; one
-    equi-join on (block, neighbouring cell, direction) then finds every link.
+    A node is an occupied cell, named by its smallest event id.
     """
-    cell = Window.partitionBy(*BLOCK, "ci", "cj")
-    flagged = points.select(
-        "*",
-        F.min("id").over(cell).alias("node"),
-        F.min("latitude").over(cell).alias("lat_lo"),
-        F.max("latitude").over(cell).alias("lat_hi"),
-        F.min("longitude").over(cell).alias("lon_lo"),
-        F.max("longitude").over(cell).alias("lon_hi"),
-        F.lit(0.0).alias("zero"),
-        _flag_skyline(True, True).alias("sky_hh"),
-        _flag_skyline(False, False).alias("sky_ll"),
-        _flag_skyline(True, False).alias("sky_hl"),
-        _flag_skyline(False, True).alias("sky_lh"),
-    ).withColumn("rep", F.col("id") == F.col("node"))
-
-    def side(role: int):
-        rows = []
-        for name, (dci, dcj, a_spec, b_spec) in _DIRECTIONS.items():
-            x, y, member = a_spec if role == 0 else b_spec
-            shift_i, shift_j = (dci, dcj) if role == 0 else (0, 0)
-            rows.append(
-                F.when(
-                    F.col(member),
-                    F.struct(
-                        F.lit(name).alias("dir"),
-                        (F.col("ci") + shift_i).alias("ti"),
-                        (F.col("cj") + shift_j).alias("tj"),
-                        F.col(x).alias("x"),
-                        F.col(y).alias("y"),
-                    ),
-                )
-            )
-        probes = F.filter(F.array(*rows), lambda r: r.isNotNull())
-        tag = "a" if role == 0 else "b"
-        return flagged.select(
-            *[F.col(k).alias(f"{tag}_{k}") for k in BLOCK],
-            F.col("node").alias(f"{tag}_node"),
-            F.explode(probes).alias(tag),
-        )
-
-    a, b = side(0), side(1)
-    keys = [F.col(f"a_{k}") == F.col(f"b_{k}") for k in BLOCK] + [
-        F.col("a.dir") == F.col("b.dir"),
-        F.col("a.ti") == F.col("b.ti"),
-        F.col("a.tj") == F.col("b.tj"),
-    ]
-    cond = keys[0]
-    for k in keys[1:]:
-        cond = cond & k
-    close = (F.abs(F.col("a.x") - F.col("b.x")) <= F.lit(MAX_APART)) & (
-        F.abs(F.col("a.y") - F.col("b.y")) <= F.lit(MAX_APART)
+    cells = points.groupBy(*CELL).agg(
+        F.min("id").alias("node"),
+        F.min("latitude").alias("lat_lo"),
+        F.max("latitude").alias("lat_hi"),
+        F.min("longitude").alias("lon_lo"),
+        F.max("longitude").alias("lon_hi"),
     )
-    edges = a.join(b, cond).where(close).select(
-        F.col("a_node").alias("src"), F.col("b_node").alias("dst")
-    ).distinct()
-    return edges, flagged.select("id", "node")
+    placed = points.join(cells.select(*CELL, "node"), CELL)
+    pairs = materialize(_neighbours(cells), "neighbour-cells")
+    straight = pairs.where("side = 0").select("src", "dst")
+    diagonal = _diagonal_links(placed, pairs.where("side <> 0"))
+    return straight.unionByName(diagonal), placed.select("id", "node")
 
 
 def event_duplicate_clusters(model: Model) -> DataFrame:
     """Events in clusters of two or more: ``id, cluster_id, size``."""
-    points = _eligible(model.event)
+    points = datable_events(model.event)
     edges, membership = cell_graph(points)
     # Only cells with a link need labelling; every other cell is its own cluster.
     labels = connected_components(edges)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import duckdb
 import pytest
 
-from runup.plans.clusters import event_duplicate_clusters
+from runup.plans.clusters import cell_graph, datable_events, event_duplicate_clusters
 from runup.sources.tables import Model, read_model
 
 
@@ -74,3 +75,38 @@ def test_clusters_cross_cells_and_chains(spark):
     expected = brute_clusters([tuple(r) for r in ev.collect()])
     assert got == expected
     assert got[4] == (1, 8) and 5 not in got and 9 not in got and 10 not in got
+
+
+def made_up_model(spark, places):
+    """Made-up events of one day and country at the given places."""
+    rows = [(i, 2000, 1, 1, lat, lon, "c") for i, (lat, lon) in enumerate(places, 1)]
+    ev = spark.createDataFrame(rows, "id long, year int, month int, day int, latitude double, longitude double, country string")
+    empty = spark.createDataFrame([], "id long")
+    return Model(ev, empty, empty, empty)
+
+
+def all_pairs(places):
+    return brute_clusters([(i, 2000, 1, 1, None, 0, 0, "", *p, "c") for i, p in enumerate(places, 1)])
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_sparse_places_match_all_pairs(spark, seed):
+    """Places with few decimals, many exactly 0.5 apart, on both sides of zero."""
+    pick = random.Random(seed)
+    places = [(pick.randint(-60, 60) / 20, pick.randint(-60, 60) / 20) for _ in range(25 + 15 * seed)]
+    got = {r.id: (r.cluster_id, r.size) for r in event_duplicate_clusters(made_up_model(spark, places)).collect()}
+    assert got == all_pairs(places)
+
+
+@pytest.mark.parametrize("gap,clusters", [(0.0, 1), (0.002, 2)])
+def test_busy_diagonal_cells(spark, gap, clusters):
+    """Thousands of events along the facing diagonals of two cells, which link only where they touch."""
+    n = 3000
+    lower = [(0.4 * i / n, 0.4 - 0.4 * i / n) for i in range(n + 1)]
+    upper = [(lat + 0.5 + gap, lon + 0.5 + gap) for lat, lon in lower]
+    model = made_up_model(spark, lower + upper + [(0.2, 0.2)] * n)
+    found = event_duplicate_clusters(model).groupBy("cluster_id").count().collect()
+    assert len(found) == clusters and sum(r["count"] for r in found) == 3 * n + 2
+    points = datable_events(model.event)
+    links, _ = cell_graph(points)
+    assert links.count() == 2 - clusters
