@@ -170,21 +170,20 @@ def all_spans(text: str, weights: np.ndarray) -> list[dict]:
     """Exact spans, and those that the random field adds outside them, in order."""
     exact = exact_spans(text)
     out = [(*span, True) for span in exact]
-    if exact:
-        tokens = Tokens(text, exact)
-        if len(tokens.skips):
-            beliefs = tokens.beliefs(weights)
-            best = beliefs.argmax(1)
-            sure = (tokens.labels == 0) & (best > 0) & (beliefs.max(1) >= CERTAIN)
-            for i in np.flatnonzero(sure):
-                out.append((tokens.at[i][0], int(best[i]) - 1, tokens.at[i][1], False))
+    tokens = Tokens(text, exact)
+    if tokens.at:
+        beliefs = tokens.beliefs(weights)
+        best = beliefs.argmax(1)
+        sure = (tokens.labels == 0) & (best > 0) & (beliefs.max(1) >= CERTAIN)
+        for i in np.flatnonzero(sure):
+            out.append((tokens.at[i][0], int(best[i]) - 1, tokens.at[i][1], False))
     return [{"kind": KINDS[k], "start": a, "end": b, "exact": e} for a, k, b, e in sorted(out)]
 
 
 def fit_field(docs: DataFrame) -> np.ndarray:
     """Weights of the random field: rows for signals, chain neighbours and skip neighbours, a column a label.
 
-    All zero if no text of the sample holds personal data; then nothing is added.
+    All zero if no text of the sample has a token with a digit or an ``@``; then nothing is added.
     """
     share = int(min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count())) * 1_000_000)
     sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
@@ -193,10 +192,9 @@ def fit_field(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             labels, rows = [], []
             for text in batch.column(0).to_pylist():
-                if text and (spans := exact_spans(text)):
-                    tokens = Tokens(text, spans)
-                    labels += tokens.labels.tolist()
-                    rows += tokens.evidence().tolist()
+                tokens = Tokens(text or "", exact_spans(text or ""))
+                labels += tokens.labels.tolist()
+                rows += tokens.evidence().tolist()
             yield pa.record_batch(
                 [pa.array(labels, pa.int64()), pa.array(rows, pa.list_(pa.float64()))],
                 ["label", "evidence"],

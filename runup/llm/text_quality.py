@@ -119,11 +119,13 @@ def score_quality(docs: DataFrame, model: QualityModel, out: str = "score") -> D
     a text of no bytes.
     """
     sizes = packed_sizes(docs.sparkSession, model.good, model.bad)
-    total = sum(w * s for w, s in zip(model.weights, _signals("_sizes"), strict=True))
+    # A name that is longer than every column's is none of them.
+    name = "_" * (1 + max(map(len, docs.columns)))
+    total = sum(w * s for w, s in zip(model.weights, _signals(name), strict=True))
     return (
-        docs.withColumn("_sizes", sizes(F.col("text")))
+        docs.withColumn(name, sizes(F.col("text")))
         .withColumn(out, 1 / (1 + F.exp(-total)))
-        .drop("_sizes")
+        .drop(name)
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -75,6 +76,30 @@ def test_repeated_numbers_share_their_label(spark):
     assert [(r[0], r[1]) for r in rows[1:]] == [([], None), ([], "")]
 
 
+def test_field_reads_texts_without_exact_matches():
+    """A token's own signals are enough, with nothing exact or repeated in its text."""
+    # Made-up weights: whatever has an @ is an address.
+    weights = np.zeros((personal_data.SIGNALS + 10, 5))
+    weights[1, 1] = 9.0
+    spans = personal_data.all_spans("write to ann@home or call 12", weights)
+    assert [(s["kind"], s["start"], s["end"], s["exact"]) for s in spans] == [("email", 9, 17, False)]
+    assert personal_data.all_spans("", weights) == personal_data.all_spans("no data", weights) == []
+
+
+def test_digests_of_exact_spans(spark, data_root):
+    """Counts, digest and list of every document, from the plain patterns."""
+    tables = f"{data_root}/sf0.01"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    rows = personal_data.personal_data_spans(spark, tables).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        spans = plain_spans(texts[r.doc_id])
+        listed = [f"{personal_data.KINDS[k]}:{a}:{b}" for a, k, b in spans]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == i for _, k, _ in spans) for i in range(4)]
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(r.spans.split(",")) | {""}
+
+
 def test_training_uses_every_token(spark):
     """Repeating all texts changes no share of any kind of token, so the weights stay the same."""
     # Made-up addresses and numbers.
@@ -106,6 +131,11 @@ def test_scores_without_labels(spark):
     scored = text_quality.score_quality(docs, text_quality.fit_quality(docs, labels)).collect()
     assert len(scored) == len(ODD) and all(0 <= r.score <= 1 for r in scored)
     assert not toxicity.fit_toxicity(docs, labels)[1:].any()
+    model = text_quality.fit_quality(docs.limit(0), labels)
+    named = docs.select("*", F.lit(7).alias("_sizes"), F.lit(8).alias("plain"))
+    kept = text_quality.score_quality(named, model).select("_sizes", "plain").distinct().collect()
+    assert [tuple(r) for r in kept] == [(7, 8)]
+    assert text_quality.score_quality(named.limit(0), model).count() == 0
     assert docs.where(held_out(F.lit(None).cast("long"))).count() == 0
 
 
