@@ -41,8 +41,8 @@ START = 2
 NEIGHBOURS, PARTNERS = 16, 1
 #: Columns in which a candidate must agree: 4.4 standard deviations below what a similarity of 0.8 gives.
 AGREE = 37
-#: Documents in which shingles are counted, to tell rare ones from common ones, and bits of a count's place.
-COUNTED, PLACES = 10_000, 24
+#: Bits of a shingle's place among the counts that tell rare shingles from common ones.
+PLACES = 22
 #: Rare shingles that two sets must share before they are compared: so many, and one more for each EVERY
 #: shingles of the smaller set.
 SHARED, EVERY = 3, 50
@@ -73,22 +73,24 @@ def _places(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """How many of a bounded sample of ``docs`` hold the shingles of each place.
+    """How many of ``docs`` hold the shingles of each place.
 
     The counts only order the shingles; any order gives the same links.
     """
     hashes = WordHashes()
 
-    @F.arrow_udf("array<int>")
-    def places(texts: pa.Array) -> pa.Array:
-        return pa.array([_places(_shingles(t.as_py(), width, hashes)) for t in texts], pa.list_(pa.int32()))
-
-    share = int(min(1.0, COUNTED / max(1, docs.count())) * 1_000_000)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-    seen = sample.select(F.explode(places(F.col("text"))).alias("place")).groupBy("place").count()
-    found = seen.where("count > 1").toArrow()
-    counts = np.zeros(1 << PLACES, np.uint16)
-    counts[found["place"].to_numpy()] = np.minimum(found["count"].to_numpy(), 0xFFFF)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << PLACES, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                counts[_places(_shingles(text.as_py(), width, hashes))] += 1
+        found = np.flatnonzero(counts)
+        yield pa.record_batch([found.astype(np.int32), counts[found]], ["place", "n"])
+
+    seen = docs.select("text").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    found = seen.where("n > 1").toArrow()
+    counts = np.zeros(1 << PLACES, np.uint32)
+    counts[found["place"].to_numpy()] = np.minimum(found["n"].to_numpy(), 0xFFFFFFFF)
     return counts
 
 

@@ -213,3 +213,9 @@ def test_pipeline(spark, data_root):
         assert kept.where(" or ".join(f"{c} != '{c}'" for c in clashing)).isEmpty()
         docs = kept
     assert near_duplicates.near_duplicate_groups(docs).where("not kept").count() == 0
+
+
+def test_shingles_are_counted_in_every_document(spark):
+    docs = spark.range(12_000, numPartitions=4).selectExpr("id as doc_id", "concat('same words ', id) as text")
+    counts = near_duplicates.shingle_counts(docs, 2)
+    assert counts.max() >= 12_000
