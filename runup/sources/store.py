@@ -63,7 +63,7 @@ class ModelStore:
         schema = T.StructType([*(schema or SCHEMAS[name]).fields, T.StructField(BATCH, T.StringType())])
         fs, path = hadoop_path(self.spark, self.path(name))
         if not fs.exists(path):
-            return self.spark.createDataFrame([], schema)
+            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame, batch: str, schema: T.StructType | None = None) -> None:
