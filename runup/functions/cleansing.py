@@ -35,7 +35,8 @@ _EDGE_SPACE = f"^{_SPACE_RUN}|{_SPACE_RUN}$"
 # Characters a decimal number in float grammar is written with.  Over this
 # alphabet Spark's string-to-double conversion accepts exactly the strings of
 # the grammar [+-](digits[.digits*] | .digits)[(e|E)[+-]digits].
-_NUMBER_CHARS = "0123456789+-.eE"
+_NUMBER_CHARS = r"^[0-9+\-.eE]++\z"
+_PLAIN_NUMBER = r"^-?[0-9]++(?:\.[0-9]*+)?\z"
 # Spellings of not-a-number and infinity, after lower-casing.
 NON_FINITE_WORDS = ["nan", "+nan", "-nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 _DIGIT_UNDERSCORE = r"(?<=[0-9])_(?=[0-9])"
@@ -78,8 +79,7 @@ def drop_digit_underscores(t: Column) -> Column:
 
 def decimal_value(t: Column) -> Column:
     """The value of ``t`` when it is a decimal number in float grammar, else null."""
-    only_number_chars = F.translate(t, _NUMBER_CHARS, "") == ""
-    return F.when(only_number_chars & (t != ""), t.try_cast("double"))
+    return F.when((t != "") & t.rlike(_NUMBER_CHARS), t.try_cast("double"))
 
 
 def lenient_value(t: Column) -> Column:
@@ -89,6 +89,23 @@ def lenient_value(t: Column) -> Column:
     return F.coalesce(decimal_value(t), words, F.lit(0.0))
 
 
+def lenient_number(c: Column) -> Column:
+    """Lenient float of a field as delivered.
+
+    Only fields that aren't plainly written numbers go through all steps.
+    """
+    steps = F.array(c)
+    for step in (strip_space, drop_digit_underscores, lenient_value):
+        steps = F.transform(steps, step)
+    plain = F.when(c == "", F.lit(0.0)).when(c.rlike(_PLAIN_NUMBER), c.try_cast("double"))
+    return plain.otherwise(F.get(steps, F.lit(0)))
+
+
+def event_text(c: Column) -> Column:
+    """Stripped and lower-cased; missing gives ''."""
+    return F.coalesce(F.lower(strip_space(c)), F.lit(""))
+
+
 def in_int_range(v: Column) -> Column:
     # Truncation toward zero stays in 32 bits exactly when -2^31 - 1 < v < 2^31.
     return (v > F.lit(INT_MIN - 1.0)) & (v < F.lit(INT_MAX + 1.0))

@@ -26,8 +26,8 @@ these answers in two levels, so no file is ever handled by a single task:
    rare lines of multi-line records are grouped (by file and record) and
    joined with line breaks.
 
-Fields are then split by one regular expression on the JVM, so parsing stays
-inside whole-stage code generation.
+Fields are then split on the JVM, at commas or, in records that hold quotes, by one regular
+expression.
 """
 
 from __future__ import annotations
@@ -86,9 +86,12 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """The list of field values of one record's text, quotes removed."""
+    """The list of field values of one record's text, quotes removed.
+
+    Most records hold no quote, and their fields lie between commas.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
-    return F.transform(raw, _unquote)
+    return F.when(F.contains(text, F.lit('"')), F.transform(raw, _unquote)).otherwise(F.split(text, ",", -1))
 
 
 def number_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -143,3 +144,18 @@ def test_rejected_files(case):
     got = {r.file_name: (r.first_record_no, r.records, list(r.reasons))
            for r in cleanse.rejected_files(cleanse.validation_findings(records)).collect()}
     assert got == expected and got
+
+
+def test_cleaning_compiles_to_methods_that_the_jvm_optimises(spark, capsys):
+    """The JVM only ever interprets methods of more than 8,000 bytes."""
+    row = ("made-up.csv", 3, "1990,1,2" + "," * 23)
+    lines = spark.createDataFrame([row], "file_name string, line_no long, line string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # An adaptive plan has no generated code to show before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cleanse.clean_rows(scan_records(lines)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
