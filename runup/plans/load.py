@@ -2,20 +2,17 @@
 
 The load runs in three phases:
 
-1. **Plan.**  Every file's data records are parsed, cleaned and checked once
-   (the cleaned records are kept for the next phase).  One row per file says
-   whether it loads (every data record has 26 fields and passes every check)
-   and how many records it adds.  Files already in the model's load log are
-   skipped, so a rerun after a stop never stores a file twice.
-2. **Number.**  Pending files are ordered by landing time, then name.  A
-   distributed running sum over this file table gives each file the number of
+1. **Stage.**  Files already in the model's load log are skipped, so a rerun after a stop never
+   stores a file twice.  The others are grouped into batches in landing order, never splitting a
+   file.  Their data records are parsed, cleaned and checked once, and written by batch.
+2. **Number.**  One row per file says whether it loads (every data record has 26 fields and
+   passes every check) and how many records it adds.  A distributed running sum over this file
+   table, ordered by landing time, then name, gives each file the number of
    records loaded before it; a record's ordinal is that offset plus its
    position among the file's data records, and each table's new ids continue
    from its own maximum.  Ids are thus a pure function of the
    stored model and the input: a restart computes exactly the same ids.
-3. **Write.**  Cleaned rows are staged once, partitioned by batch (files are
-   grouped into batches of about ``batch_rows`` records, never splitting a
-   file).  Each batch then appends its event, tsunami and damage rows, its
+3. **Write.**  Each batch appends its event, tsunami and damage rows, its
    rejects and, last, its files to the log.  The rows of a batch that didn't get so far
    don't count; the next run writes them again.
 """
@@ -24,8 +21,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +35,7 @@ from runup.sources.delimited import scan_records
 from runup.sources.store import ModelStore
 from runup.sources.tables import read_lines
 
-# Fewest records per load batch; a batch counts as a whole or not at all.
+# Fewest lines per load batch; a batch counts as a whole or not at all.
 DEFAULT_BATCH_ROWS = 5_000_000
 # A larger load has larger batches, not more: each batch costs a fixed number of Spark jobs.
 MAX_BATCHES = 8
@@ -46,14 +43,20 @@ MAX_BATCHES = 8
 RESULT_COLUMNS = ["file_name", "status", "records", "first_event_id", "last_event_id"]
 
 
-def file_plan(lines: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per delivered file: landing time, data records and load status."""
-    times = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+def delivered_files(lines: DataFrame) -> DataFrame:
+    """One row per delivered file: landing time and number of lines."""
+    return lines.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines")
+    )
+
+
+def file_plan(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per file of ``files``: landing time, data records and load status."""
     stats = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(~F.col("valid"), 1)).alias("failed"),
     )
-    return times.join(stats, "file_name", "left").select(
+    return files.join(stats, "file_name", "left").select(
         "file_name",
         "landed_at",
         F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
@@ -83,11 +86,15 @@ def number_files(pending: DataFrame, base_event_id: int) -> DataFrame:
     )
 
 
-def assign_batches(plan: DataFrame, batch_rows: int) -> DataFrame:
-    """Add ``batch_no``: runs of files of at least ``batch_rows`` records, ``MAX_BATCHES`` at most."""
-    last = plan.agg(F.max("offset")).first()[0] or 0
-    size = max(batch_rows, last // MAX_BATCHES + 1)
-    return plan.withColumn("batch_no", F.floor(F.col("offset") / F.lit(size)).cast("long"))
+def assign_batches(files: DataFrame, batch_rows: int) -> DataFrame:
+    """Add ``batch_no``: runs of files of at least ``batch_rows`` lines, ``MAX_BATCHES`` at most."""
+    total = files.agg(F.sum("lines")).first()[0] or 0
+    if total <= batch_rows:
+        return files.withColumn("batch_no", F.lit(0).cast("long"))
+    size = max(batch_rows, total // MAX_BATCHES + 1)
+    ordered = running_before(files, ["landed_at", "file_name"], "lines", "earlier")
+    batch = F.floor(F.coalesce("earlier", F.lit(0)) / F.lit(size))
+    return materialize(ordered.withColumn("batch_no", batch.cast("long")).drop("earlier"), "load-batches")
 
 
 def event_rows(staged: DataFrame, base: int) -> DataFrame:
@@ -128,66 +135,59 @@ def load_catalogue(
     for progress reporting.  Returns one row per file in the model's log:
     ``file_name, status, records, first_event_id, last_event_id``.
     """
-    # Parsed and cleaned once, kept for planning and staging; a lost partition
-    # is recomputed from its deterministic lineage.
     # Files that aren't to be loaded are left out before anything is parsed.
     if retry:
         rejected = materialize(store.loads().where("status = 'rejected'").select("file_name"), "rejected-files")
         lines = lines.join(rejected, "file_name", "left_semi")
     else:
         lines = lines.join(store.rows("loads").select("file_name"), "file_name", "left_anti")
-    rows = clean_rows(scan_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pending = file_plan(lines, rows)
+    files = assign_batches(materialize(delivered_files(lines), "delivered-files"), batch_rows)
+    batches = [r[0] for r in files.select("batch_no").distinct().orderBy("batch_no").collect()]
+    if batches:
+        staging = store.path(f"_staging/{uuid.uuid4().hex[:12]}")
+        staged = _stage(clean_rows(scan_records(lines)), files, batches, staging)
         base = store.max_ids()
-        plan = materialize(number_files(pending, base["event"]), "load-plan")
-        plan = assign_batches(plan, batch_rows)
-        batches = [r[0] for r in plan.select("batch_no").distinct().orderBy("batch_no").collect()]
-        if batches:
-            staging = store.path(f"_staging/{uuid.uuid4().hex[:12]}")
-            schemas = _stage(rows, plan, staging)
-            _write_batches(store, plan, staging, schemas, batches, base, on_commit)
-            # Made above and committed by now; a stopped load leaves its own behind.
-            fs, staged = hadoop_path(store.spark, staging)
-            fs.delete(staged, True)
-    finally:
-        rows.unpersist()
+        plan = number_files(file_plan(files, staged), base["event"])
+        plan = materialize(plan.join(files.select("file_name", "batch_no"), "file_name"), "load-plan")
+        _write_batches(store, plan, staged, batches, base, on_commit)
+        # Made above and committed by now; a stopped load leaves its own behind.
+        fs, path = hadoop_path(store.spark, staging)
+        fs.delete(path, True)
     return store.loads().select(*RESULT_COLUMNS)
 
 
-def _stage(rows: DataFrame, plan: DataFrame, staging: str) -> dict[str, T.StructType]:
-    """Write cleaned rows and rejects of the pending files, partitioned by batch."""
-    files = plan.select("file_name", "status", "offset", "batch_no")
-    joined = rows.join(files, "file_name")
-    loaded = (
-        joined.where(F.col("status") == "loaded")
-        .withColumn("ordinal", F.col("offset") + F.col("record_no") - PREAMBLE_RECORDS)
-        .drop("findings", "valid", "status", "offset")
-    )
-    rejected = joined.where(F.col("status") == "rejected").select(
-        "file_name", "record_no", "batch_no", F.inline("findings")
-    )
-    schemas = {}
-    for name, df in (("rows", loaded), ("rejects", rejected)):
-        df.write.partitionBy("batch_no").parquet(f"{staging}/{name}")
-        fields = [f for f in df.schema.fields if f.name != "batch_no"]
-        schemas[name] = T.StructType(fields + [T.StructField("batch_no", T.LongType())])
-    return schemas
-
-
-def _write_batches(store, plan, staging, schemas, batches, base, on_commit) -> None:
-    spark = store.spark
-    staged_all = spark.read.schema(schemas["rows"]).parquet(f"{staging}/rows")
-    rejects_all = spark.read.schema(schemas["rejects"]).parquet(f"{staging}/rejects")
+def _stage(rows: DataFrame, files: DataFrame, batches: list[int], staging: str) -> DataFrame:
+    """Write the cleaned rows of all files, partitioned by batch, and return them read back."""
+    if len(batches) == 1:
+        # The same folders as below, without sorting the rows by their batch.
+        rows.write.parquet(f"{staging}/batch_no={batches[0]}")
+    else:
+        by_batch = rows.join(files.select("file_name", "batch_no"), "file_name")
+        by_batch.write.partitionBy("batch_no").parquet(staging)
+    schema = T.StructType([*rows.schema.fields, T.StructField("batch_no", T.LongType())])
+    return rows.sparkSession.read.schema(schema).parquet(staging)
+
+
+def _write_batches(store, plan, staged, batches, base, on_commit) -> None:
     for batch_no in batches:
         token = uuid.uuid4().hex
-        staged = staged_all.where(F.col("batch_no") == batch_no)
-        store.append("event", event_rows(staged, base["event"]), token)
-        store.append("tsunami", tsunami_rows(staged, base["tsunami"], base["event"]), token)
-        store.append("damage", damage_rows(staged, base["damage"], base["tsunami"]), token)
-        store.append("rejects", rejects_all.where(F.col("batch_no") == batch_no), token)
-        files = plan.where(F.col("batch_no") == batch_no).withColumn("loaded_at", F.current_timestamp())
-        store.append("loads", files, token)
+        files = plan.where(F.col("batch_no") == batch_no)
+        rows = staged.where(F.col("batch_no") == batch_no).drop("batch_no")
+        rows = rows.join(files.select("file_name", "status", "offset"), "file_name")
+        loaded = rows.where("status = 'loaded'").withColumn(
+            "ordinal", F.col("offset") + F.col("record_no") - PREAMBLE_RECORDS
+        )
+        rejected = rows.where("status = 'rejected'").select("file_name", "record_no", F.inline("findings"))
+        added = {
+            "event": event_rows(loaded, base["event"]),
+            "tsunami": tsunami_rows(loaded, base["tsunami"], base["event"]),
+            "damage": damage_rows(loaded, base["damage"], base["tsunami"]),
+            "rejects": rejected,
+        }
+        # Small batches leave most cores idle, so the tables are written at the same time.
+        with ThreadPool(len(added)) as pool:
+            pool.starmap(lambda name, rows: store.append(name, rows, token), added.items())
+        store.append("loads", files.withColumn("loaded_at", F.current_timestamp()), token)
         if on_commit is not None:
             on_commit(batch_no)
 

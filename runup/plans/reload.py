@@ -15,6 +15,7 @@ from runup.plans.intake import file_inventory
 from runup.plans.load import (
     RESULT_COLUMNS,
     damage_rows,
+    delivered_files,
     event_rows,
     file_plan,
     load_catalogue,
@@ -53,7 +54,7 @@ def load_new_records(store: ModelStore, lines: DataFrame) -> DataFrame:
     """
     rows = clean_rows(scan_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        plan = materialize(number_files(file_plan(lines, rows), 0), "load-plan")
+        plan = materialize(number_files(file_plan(delivered_files(lines), rows), 0), "load-plan")
         joined = rows.join(plan.select("file_name", "status", "offset"), "file_name")
         ordinal = F.col("offset") + F.col("record_no") - PREAMBLE_RECORDS
         delivered = joined.where("status = 'loaded'").withColumn("ordinal", ordinal)

@@ -83,3 +83,12 @@ def test_restart_after_stop_equals_one_load(spark, scratch, expected_sf001):
     assert store.table("event").count() == before
     result = load_catalogue(store, read_lines(spark, folder), batch_rows=300)
     _check(store, result, expected)
+
+
+def test_load_keeps_no_records_in_memory(spark, scratch, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    store = open_model(spark, folder, os.path.join(scratch, "load-unkept"))
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    before, during = len(kept()), []
+    load_catalogue(store, read_lines(spark, folder), on_commit=lambda _: during.append(len(kept())))
+    assert during == [before]
