@@ -7,11 +7,11 @@ arrived.  A Structured Streaming file source picks them up oldest first, a
 few per micro-batch, and ``foreachBatch`` hands every micro-batch to two
 idempotent steps:
 
-* **intake**: one row per delivered file (landing and sending time, data
-  records, and whether it came more than two days late) is appended to the
-  model's intake log, skipping files already logged;
 * **load**: :func:`runup.plans.load.load_catalogue` validates and appends the
-  micro-batch's files, skipping files already in the load log.
+  micro-batch's files, skipping files already in the load log;
+* **intake**: one row per delivered file (landing and sending time, data
+  records as the load counted them, and whether it came more than two days late) is appended
+  to the model's intake log, skipping files already logged.
 
 The stream's checkpoint records which landing files were handed over; both
 steps record what they stored.  After a stop, the stream replays at most the
@@ -32,8 +32,7 @@ from runup.operators.lineage import materialize
 from runup.operators.prefix import running_before
 from runup.plans.intake import LATE_AFTER_MICROS
 from runup.plans.load import load_catalogue
-from runup.schema import LINES_SCHEMA, PREAMBLE_RECORDS
-from runup.sources.delimited import number_lines
+from runup.schema import LINES_SCHEMA
 from runup.sources.store import ModelStore
 from runup.sources.text_files import TEXT_OPTIONS, number_text_rows, text_rows
 
@@ -51,20 +50,15 @@ INTAKE_SCHEMA = T.StructType(
 FILES_PER_TRIGGER = 8
 
 
-def _intake_rows(lines: DataFrame, latest_before: str | None) -> DataFrame:
-    """Per file of a micro-batch: times, data records and the late flag."""
+def _intake_rows(lines: DataFrame, loads: DataFrame, latest_before: str | None) -> DataFrame:
+    """Per file of a micro-batch: times, data records and the late flag.
+
+    The load counted the data records of every file, also of rejected ones.
+    """
     files = lines.groupBy("file_name").agg(
         F.min("landed_at").alias("landed_at"), F.min("sent_at").alias("sent_at")
     )
-    records = (
-        number_lines(lines.select("file_name", "line_no", "line"))
-        .groupBy("file_name")
-        .agg(F.count(F.when(F.col("starts"), 1)).alias("records"))
-    )
-    files = files.join(records, "file_name", "left").withColumn(
-        "data_records",
-        F.greatest(F.coalesce(F.col("records"), F.lit(0)) - PREAMBLE_RECORDS, F.lit(0)).cast("long"),
-    )
+    files = files.join(loads.select("file_name", F.col("records").alias("data_records")), "file_name")
     ordered = running_before(files, ["landed_at", "file_name"], "sent_at", "_within", "max")
     latest = F.col("_within")
     if latest_before is not None:
@@ -86,13 +80,13 @@ NEVER_TOO_OLD = "36500d"
 
 
 def record_intake(store: ModelStore, lines: DataFrame) -> None:
-    """Adds the files of ``lines`` that aren't there yet to the model's intake log."""
+    """Adds the loaded and rejected files of ``lines`` that aren't there yet to the model's intake log."""
     seen = store.rows("intake", INTAKE_SCHEMA)
     # The latest sending time so far, as text so no time zone is involved.
     latest_before = seen.agg(F.max("sent_at").cast("string")).first()[0]
     fresh = lines.join(seen.select("file_name"), "file_name", "left_anti")
     # Written first, as the log is read and added to at once.
-    rows = materialize(_intake_rows(fresh, latest_before), "intake")
+    rows = materialize(_intake_rows(fresh, store.loads(), latest_before), "intake")
     store.append("intake", rows, "stream", INTAKE_SCHEMA)
 
 
@@ -129,8 +123,8 @@ def run_catalogue_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = number_text_rows(batch) if text_files else batch.select(LINES_SCHEMA.names)
-        record_intake(store, lines)
         load_catalogue(store, lines)
+        record_intake(store, lines)
         if on_batch is not None:
             on_batch(batch_id)
 
