@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Line numbers per numbering block; bounds the size of every window group.
-BLOCK_LINES = 1 << 20
+BLOCK_LINES = 1 << 12
 
 # One field after its leading comma: a quoted field (doubled quotes inside,
 # any text after the closing quote kept literally) or an unquoted field.

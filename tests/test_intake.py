@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from runup.plans import intake
 from runup.sources.delimited import scan_records
@@ -111,3 +112,11 @@ def test_late_and_resent_files_at_larger_scale(spark, data_root):
     assert late.count() > 0 and resent.count() > 0
     assert_matches(late, con, intake.LATE_FILES_SQL)
     assert_matches(resent, con, intake.RESENT_FILES_SQL)
+
+
+def test_long_file_is_parsed_by_several_tasks(spark):
+    # Made up for this test: one file of 20,000 records.
+    lines = spark.range(1, 20_001).selectExpr("'long.csv' file_name", "id line_no", "'a,b' line")
+    tasks = scan_records(lines).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(t["count"] for t in tasks) == 20_000
+    assert len(tasks) > 1
