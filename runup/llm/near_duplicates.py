@@ -11,9 +11,10 @@ Candidates whose signatures agree often enough are confirmed on their full sets,
 confirmed links are joined to groups.  In a large group each set keeps its most similar neighbour of each
 order, not all pairs.
 
-What the orders miss is found exactly.  Two sets that overlap enough share several of their rarest
-shingles, so every two sets of different groups that share as many are compared.  Sets of one group
-are linked already, so a large group costs no pairs here.
+What the orders miss is found in two steps.  Each set also has ``BANDS`` keys, each from ``BAND`` random orders.
+Two sets that overlap by 80 per cent have none in common about once in 10 ** 11 times, and unrelated sets hardly
+ever share one.  So a set goes on only if it shares a key with a set of another group.  Of the sets left, those
+that overlap enough share many of their rarest shingles; every two sets of different groups that do are compared.
 """
 
 from __future__ import annotations
@@ -23,12 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runup.llm.key_filter import key_filter
-from runup.llm.words import WordHashes, shingle_set
+from runup.llm.words import WordHashes, mixed, shingle_set
 from runup.operators.graph import connected_components
 from runup.operators.lineage import materialize
 
@@ -36,6 +36,8 @@ SHINGLE = 5
 #: Overlap from which on two sets are linked, in per cent of their union.
 SIMILAR = 80
 COLUMNS, TREES = 64, 8
+#: Keys of a set, and the random orders whose first shingles make up one key.
+BANDS, BAND = 64, 5
 #: Columns that start a region, within which neighbours are compared.
 START = 2
 NEIGHBOURS, PARTNERS = 16, 1
@@ -48,8 +50,8 @@ PLACES = 22
 SHARED, EVERY = 3, 50
 
 _RANDOM = np.random.default_rng(20)
-FACTORS = _RANDOM.integers(0, 1 << 31, COLUMNS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
-SHIFTS = _RANDOM.integers(0, 1 << 32, COLUMNS).astype(np.uint32)
+FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * BAND).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+SHIFTS = _RANDOM.integers(0, 1 << 32, BANDS * BAND).astype(np.uint32)
 
 
 def _shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
@@ -58,14 +60,27 @@ def _shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
     return shingle_set(hashes.of(words), width) if words else np.zeros(0, np.uint64)
 
 
-def signature(shingles: np.ndarray) -> bytes:
-    """One byte for each of COLUMNS random orders: a hash of the set's first element."""
+def first_shingles(shingles: np.ndarray) -> np.ndarray:
+    """The hash of the set's first element in each of BANDS * BAND random orders."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    first = np.full(COLUMNS, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(values), 4096):
-        part = values[at : at + 4096] * FACTORS[:, None] + SHIFTS[:, None]
+    first = np.full(len(FACTORS), 0xFFFFFFFF, np.uint32)
+    for at in range(0, len(values), 512):
+        part = values[at : at + 512] * FACTORS[:, None] + SHIFTS[:, None]
         first = np.minimum(first, part.min(1))
-    return ((first * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes()
+    return first
+
+
+def signature(first: np.ndarray) -> bytes:
+    """One byte for each of the first COLUMNS orders."""
+    return ((first[:COLUMNS] * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes()
+
+
+def band_keys(first: np.ndarray) -> np.ndarray:
+    """One key for each BAND orders."""
+    key = np.zeros(BANDS, np.uint64)
+    for column in first.astype(np.uint64).reshape(BAND, BANDS):
+        key = mixed(key, column)
+    return (key >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _places(shingles: np.ndarray) -> np.ndarray:
@@ -104,15 +119,15 @@ def rarest(shingles: np.ndarray, counts: np.ndarray, similar: int) -> np.ndarray
     return (shingles[order[: len(shingles) - needed + SHARED + len(shingles) // EVERY]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _signatures(width: int, similar: int, counts: Broadcast):
+def _signatures(width: int):
     hashes = WordHashes()
     kinds = {
         "n": pa.int64(),
         "node": pa.int64(),
         "signature": pa.binary(),
-        "rare": pa.list_(pa.int32()),
+        "bands": pa.list_(pa.int32()),
     }
-    schema = "n: long, node: long, signature: binary, rare: array<int>"
+    schema = "n: long, node: long, signature: binary, bands: array<int>"
 
     @F.arrow_udf(f"struct<{schema}>")
     def sign(texts: pa.Array) -> pa.Array:
@@ -121,8 +136,8 @@ def _signatures(width: int, similar: int, counts: Broadcast):
             found = _shingles(text.as_py(), width, hashes)
             node = xxhash.xxh64_intdigest(found.tobytes()) >> 1
             if len(found):
-                rare = rarest(found, counts.value, similar)
-                rows.append((len(found), node, signature(found), rare))
+                first = first_shingles(found)
+                rows.append((len(found), node, signature(first), band_keys(first)))
             else:
                 rows.append((0, node, b"", []))
         columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
@@ -133,6 +148,19 @@ def _signatures(width: int, similar: int, counts: Broadcast):
     return sign
 
 
+def _with_rarest(texts: DataFrame, width: int, similar: int) -> DataFrame:
+    """``texts`` (node, text) as ``node, rare``: the rarest shingles of each, as counted in ``texts``."""
+    hashes = WordHashes()
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts, width))
+
+    @F.arrow_udf("array<int>")
+    def rare(column: pa.Array) -> pa.Array:
+        found = (_shingles(text.as_py(), width, hashes) for text in column)
+        return pa.array([rarest(x, counts.value, similar) for x in found], pa.list_(pa.int32()))
+
+    return texts.select("node", rare("text").alias("rare"))
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of similar signatures among rows (tree, key, node) sorted by tree and key."""
     tree, keys = np.zeros(0, np.int32), np.zeros((0, COLUMNS), np.uint8)
@@ -178,12 +206,21 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     )
 
 
+def undecided(sets: DataFrame) -> DataFrame:
+    """The nodes of ``sets`` (node, label, bands) that share a key with a node of another label."""
+    keys = sets.select("node", "label", F.posexplode("bands").alias("band", "key"))
+    group = Window.partitionBy("band", "key")
+    keys = keys.withColumns({"low": F.min("label").over(group), "high": F.max("label").over(group)})
+    return keys.where("low < high").select("node").distinct()
+
+
 def separated_pairs(sets: DataFrame, similar: int) -> DataFrame:
     """Distinct pairs ``a < b`` of nodes with different labels whose sets may overlap enough.
 
     ``sets`` has ``node, label, n, rare``.  No pair that overlaps enough is missing.
     """
-    rare = sets.select("node", "label", "n", F.posexplode("rare").alias("place", "shingle"))
+    rest = (F.col("n") - F.size("rare")).alias("rest")
+    rare = sets.select("node", "label", "n", rest, F.explode("rare").alias("shingle"))
     # The label of a node drawn by hash is that of a large group, if there is one.  Of two different labels
     # one isn't it, so the other rows meet every label they need, and the group isn't paired with itself.
     group = Window.partitionBy("shingle")
@@ -194,20 +231,18 @@ def separated_pairs(sets: DataFrame, similar: int) -> DataFrame:
             "main": F.min_by("label", F.xxhash64("node")).over(group),
         }
     ).where("low < high")
-    rare = rare.select("shingle", "node", "label", "n", "place", "main")
-    shared = SHARED + F.floor(F.least("x.n", "y.n") / EVERY)
-    # What two sets share besides the last of these comes after it, in both.
-    ahead = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place")) + shared - 1
+    rare = rare.select("shingle", "node", "label", "n", "rest", "main")
     met = F.expr("x.shingle = y.shingle and x.label != y.label and (y.label = y.main or x.node < y.node)")
-    fit = (100 + similar) * ahead >= similar * F.expr("x.n + y.n")
-    common = F.ceil(F.greatest("x.n", "y.n") * similar / 100)
+    fit = 100 * F.least("x.n", "y.n") >= similar * F.greatest("x.n", "y.n")
+    # What two sets share is among the rarest of both, but for the rest of that set whose rarest end first.
+    common = F.ceil(F.expr("x.n + y.n") * similar / (100 + similar))
     return (
         rare.where("label != main").alias("x")
         .join(rare.alias("y"), met & fit)
         .select(
             F.expr("least(x.node, y.node)").alias("a"),
             F.expr("greatest(x.node, y.node)").alias("b"),
-            F.least(common, shared).alias("needed"),
+            (common - F.greatest("x.rest", "y.rest")).alias("needed"),
         )
         .groupBy("a", "b", "needed")
         .count()
@@ -216,9 +251,8 @@ def separated_pairs(sets: DataFrame, similar: int) -> DataFrame:
     )
 
 
-def _texts(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """A text for each node of ``pairs`` (node, text)."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _texts(docs: DataFrame, sets: DataFrame, asked: DataFrame) -> DataFrame:
+    """A text for each node of ``asked`` (node, text)."""
     places = sets.select("node", "id", "text_key").join(asked, "node")
     places = materialize(places.withColumnRenamed("text_key", "key"), "asked-texts")
     wanted = key_filter(places.select("key"))
@@ -258,25 +292,29 @@ def near_duplicate_groups(
     texts and those without words are linked with nothing.  Repeated rows get the same group.
     ``text_key`` tells apart different texts under one id.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
-    sign = _signatures(width, similar, counts)
+    sign = _signatures(width)
     signed = materialize(
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), sign(F.col("text")).alias("s"))
         .select("doc_id", "text_key", "s.*"),
         "signatures",
     )
     first = F.min(F.struct("doc_id", "text_key")).alias("first")
-    same = [F.first(c).alias(c) for c in ("n", "signature", "rare")]
+    same = [F.first(c).alias(c) for c in ("n", "signature", "bands")]
     sets = signed.where("n > 0").groupBy("node").agg(first, *same)
     sets = sets.withColumns({"id": F.col("first.doc_id"), "text_key": F.col("first.text_key")}).drop("first")
     sets = materialize(sets, "shingle-sets")
     pairs = materialize(candidate_pairs(sets), "similar-signatures")
-    links = _confirmed(pairs, _texts(docs, sets, pairs), width, similar)
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = _confirmed(pairs, _texts(docs, sets, asked), width, similar)
     groups = connected_components(links)
     named = sets.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    pairs = materialize(separated_pairs(named, similar), "separated-pairs")
+    # Sets that overlap less may have no key in common, so all of them are compared then.
+    apart = undecided(named) if similar >= SIMILAR else named.select("node")
+    texts = materialize(_texts(docs, sets, apart), "undecided-texts")
+    rare = named.select("node", "label", "n").join(_with_rarest(texts, width, similar), "node")
+    pairs = materialize(separated_pairs(rare, similar), "separated-pairs")
     named = materialize(named.select("node", "id", "label"), "first-groups")
-    links = _confirmed(pairs, _texts(docs, sets, pairs), width, similar)
+    links = _confirmed(pairs, texts, width, similar)
     # The links lead between groups: each node stands for its group, whose label is a node too.
     for end in ("src", "dst"):
         links = links.join(named.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")), end)

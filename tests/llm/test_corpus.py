@@ -85,6 +85,23 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(len(rows))}
 
 
+def test_only_sets_with_a_likely_partner_are_compared_exactly(spark):
+    """Made-up texts of few words share many word pairs; only near copies go on to the exact comparison."""
+    pick = random.Random(8)
+    texts = []
+    for _ in range(600):
+        words = [f"w{pick.randrange(60)}" for _ in range(200)]
+        texts.append(" ".join(words))
+        if len(texts) % 20 == 1:
+            texts.append(" ".join(words[:185] + [f"c{k}" for k in range(15)]))
+    frame = spark.createDataFrame(list(enumerate(texts)), "label long, text string").repartition(5)
+    signed = frame.select("label", near_duplicates._signatures(2)("text").alias("s")).select("label", "s.*")
+    found = near_duplicates.undecided(signed).join(signed, "node")
+    found = {r.label for r in found.collect()}
+    alike = {i - k for i, text in enumerate(texts) if text.endswith(" c14") for k in (0, 1)}
+    assert found >= alike and len(found - alike) < 10
+
+
 @pytest.mark.parametrize("count", [0, 3, 5000])
 def test_key_filter_passes_every_key(spark, count):
     """Few other keys pass, whatever the size of the table."""
